@@ -177,8 +177,8 @@ _CONTAINS_SQL = (
     f"coalesce(list_bool_or(list_transform(part[2:], lambda h: {_odd_crossings_sql('h')} OR {_on_ring_sql('h')})), false)))"
 )
 
-REGIONS_SQL = r"""
-WITH regions AS (
+REGION_CTES = r"""
+regions AS (
   SELECT feature_no,
          trim(replace(json_extract_string(properties, '$.SNAME'), 'แขวง', '')) AS subdistrict,
          trim(replace(json_extract_string(properties, '$.DNAME'), 'เขต', '')) AS district,
@@ -203,14 +203,19 @@ boxed AS (
   FROM region_boxes
 )"""
 
+REGIONS_SQL = "\nWITH " + REGION_CTES
+
 LOAD_REGIONS_SQL = REGIONS_SQL + r"""
 SELECT feature_no, subdistrict, district, geometry_type, part_count, ring_count,
        min_lon, min_lat, max_lon, max_lat FROM boxed"""
 
 
-def _tagged_sql(points_sql: str) -> str:
-    """Points with ``rid``, ``px``, ``py`` → each point with the first containing region."""
-    return REGIONS_SQL + f""",
+def tagged_ctes(points_sql: str) -> str:
+    """CTEs ``pts`` (``points_sql`` with ``rid``, ``px``, ``py``) and ``tagged``.
+
+    ``tagged`` is each point with the names of the first region containing it.
+    """
+    return REGION_CTES + f""",
 pts AS ({points_sql}),
 hits AS (
   SELECT p.rid, arg_min(struct_pack(district := r.district, subdistrict := r.subdistrict), r.feature_no) AS hit
@@ -225,28 +230,32 @@ tagged AS (
 )"""
 
 
+def _tagged_sql(points_sql: str) -> str:
+    return "\nWITH " + tagged_ctes(points_sql)
+
+
 _INBOX_POINTS = "SELECT *, row_number() OVER () AS rid, longitude AS px, latitude AS py FROM intake_queue"
-_TICKET_POINTS = (
+TICKET_POINTS = (
     "SELECT *, row_number() OVER () AS rid, longitude AS px, latitude AS py FROM "
     "(SELECT DISTINCT ON (ticket_id) * EXCLUDE (arrived_at) FROM intake_queue)"
 )
-_UNTAGGED_COLS = "ticket_id, complaint, timestamp, image, image_after, latitude, longitude"
+UNTAGGED_COLS = "ticket_id, complaint, timestamp, image, image_after, latitude, longitude"
 
 TAG_REGIONS_SQL = _tagged_sql(_INBOX_POINTS) + f"""
-SELECT {_UNTAGGED_COLS}, arrived_at, district, subdistrict FROM tagged"""
+SELECT {UNTAGGED_COLS}, arrived_at, district, subdistrict FROM tagged"""
 
-TAG_NEW_COMPLAINTS_SQL = _tagged_sql(_TICKET_POINTS) + f"""
-SELECT {_UNTAGGED_COLS}, district, subdistrict FROM tagged WHERE district IS NOT NULL"""
+TAG_NEW_COMPLAINTS_SQL = _tagged_sql(TICKET_POINTS) + f"""
+SELECT {UNTAGGED_COLS}, district, subdistrict FROM tagged WHERE district IS NOT NULL"""
 
-UNLOCATED_SUBMISSIONS_SQL = _tagged_sql(_TICKET_POINTS) + f"""
-SELECT {_UNTAGGED_COLS} FROM tagged WHERE district IS NULL"""
+UNLOCATED_SUBMISSIONS_SQL = _tagged_sql(TICKET_POINTS) + f"""
+SELECT {UNTAGGED_COLS} FROM tagged WHERE district IS NULL"""
 
-GEOTAG_MATCH_RATE_SQL = _tagged_sql(_TICKET_POINTS) + r"""
+GEOTAG_MATCH_RATE_SQL = _tagged_sql(TICKET_POINTS) + r"""
 SELECT CAST(count(*) AS BIGINT) AS rows_processed, CAST(count(district) AS BIGINT) AS rows_located,
        coalesce(CAST(count(district) AS DOUBLE) / nullif(count(*), 0), 0.0) AS match_rate
 FROM tagged"""
 
-INTAKE_COUNTS_BY_AREA_SQL = _tagged_sql(_TICKET_POINTS) + r"""
+INTAKE_COUNTS_BY_AREA_SQL = _tagged_sql(TICKET_POINTS) + r"""
 SELECT district, subdistrict, CAST(count(*) AS BIGINT) AS new_complaints,
        min(timestamp) AS first_submitted, max(timestamp) AS last_submitted
 FROM tagged WHERE district IS NOT NULL GROUP BY district, subdistrict"""
