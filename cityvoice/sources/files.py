@@ -99,9 +99,26 @@ CSV_WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "quoteAll": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    "nullValue": "\\N",
+}
+
+# Reading back what ``write_csv`` wrote: quoted line breaks kept, ``\N`` is NULL
+# and a quoted empty field stays empty text.
+CSV_READ_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "encoding": "UTF-8",
 }
 
 
@@ -110,13 +127,28 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **opts) -> None
     arrays_as_json(df).write.mode(mode).options(**{**CSV_WRITE_OPTIONS, **opts}).csv(path)
 
 
-def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType = schemas.RAW_EXPORT) -> dict:
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a folder written by ``write_csv``, with ``schema`` or all columns as text."""
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
+    return reader.csv(path)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names from the header row, in file order (reads only the header)."""
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).columns
+
+
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, schema: T.StructType | None = None) -> dict:
     """Land a CSV file as Parquet and report its shape from the writing pass.
 
-    Returns ``row_count``, ``column_count``, ``column_names`` (header order)
-    and ``output_path``. The row count is observed while the Parquet copy is
-    written, so the CSV is read once.
+    Without ``schema`` every header column is read as text. Returns
+    ``row_count``, ``column_count``, ``column_names`` (header order) and
+    ``output_path``. The row count is observed while the Parquet copy is
+    written, so the data is read once.
     """
+    if schema is None:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in csv_header(spark, src)])
     df = read_csv_tolerant(spark, src, schema)
     obs = Observation("csv_to_parquet")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(dst)
