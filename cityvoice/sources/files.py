@@ -44,7 +44,7 @@ def read_csv_tolerant(
     """CSV scan that keeps quoted line breaks and drops malformed records.
 
     Every column of ``schema`` is read as declared (all text for the export),
-    with no inference. A record whose field count differs from the header is
+    with no inference; the header line of each file is skipped. A record whose field count differs from the header is
     dropped instead of failing the job. Quoted multi-line fields make a file
     unsplittable, so each file is read by one task; land large exports as
     Parquet first.
@@ -56,7 +56,6 @@ def read_csv_tolerant(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "DROPMALFORMED")
-        .option("enforceSchema", False)
         .options(**opts)
         .csv(path)
     )
