@@ -169,3 +169,10 @@ SELECT d.district_name, d.district_english_name, d.district_postal_code,
        CAST((SELECT count(*) FROM traffic_lights t WHERE contains(t.location_traffic_light, d.district_name))
          AS BIGINT) AS traffic_light_count
 FROM district_ref d"""
+
+
+def congestion_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every downloaded monthly congestion workbook, unioned by column name."""
+    from cityvoice.sources.workbooks import read_workbooks, union_periods
+
+    return union_periods(read_workbooks(read_table(spark, source_dir, "workbook_files")))
