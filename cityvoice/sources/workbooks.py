@@ -107,13 +107,17 @@ def read_workbooks(files: DataFrame) -> DataFrame:
 def union_periods(rows: DataFrame, drop: Sequence[str] = ("No",)) -> DataFrame:
     """Union workbook rows by column name; a column a workbook lacks is NULL there.
 
-    Column names are few; they are collected (bounded) and ordered by their
-    first position in any header, then by name.
+    Column names are few; they are collected (bounded) and ordered as they
+    first appear: by the first workbook (in file-name order) that has them,
+    then by their position in its header.
     """
-    names = rows.select(F.inline("cells")).groupBy("name").agg(F.min("col").alias("pos"))
+    names = rows.select("file_name", F.inline("cells")).groupBy("name").agg(
+        F.min(F.struct("file_name", "col")).alias("first")
+    )
     found = collect_bounded(names)
     if found is None:
         raise ValueError("too many distinct workbook columns")
-    ordered = [r["name"] for r in sorted(found, key=lambda r: (r["pos"], r["name"])) if r["name"] not in drop]
+    firsts = sorted(found, key=lambda r: (r["first"]["file_name"], r["first"]["col"], r["name"]))
+    ordered = [r["name"] for r in firsts if r["name"] not in drop]
     as_map = F.map_from_entries(F.transform("cells", lambda c: F.struct(c["name"], c["value"])))
     return rows.select("file_name", "row_no", *[F.element_at(as_map, F.lit(n)).alias(n) for n in ordered])

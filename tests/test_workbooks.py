@@ -57,6 +57,6 @@ def test_union_by_name_skips_missing_files(spark):
     ]
     df = spark.createDataFrame(files, "file_name string, http_status int, content binary")
     out = union_periods(read_workbooks(df))
-    assert out.columns == ["file_name", "row_no", "road", "speed", "level"]
+    assert out.columns == ["file_name", "row_no", "road", "level", "speed"]
     got = sorted(tuple(r) for r in out.collect())
-    assert got == [("feb.xlsx", 0, "B", None, "slow"), ("jan.xlsx", 0, "A", "10", None)]
+    assert got == [("feb.xlsx", 0, "B", "slow", None), ("jan.xlsx", 0, "A", None, "10")]
