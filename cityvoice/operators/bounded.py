@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cityvoice.session import shared_root
+
 # Rows a dimension may have and still be broadcast to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -37,11 +39,16 @@ def collect_bounded(df: DataFrame, bound: int = INLINE_MAX_ENTRIES):
 def dense_index(df: DataFrame, order_col: str, name: str = "index") -> DataFrame:
     """Number rows 0, 1, ... in ascending ``order_col`` order without one big task.
 
-    The frame is range-partitioned and sorted; each partition numbers its own
-    rows, and a table of per-partition counts (one row per partition) supplies
-    the offsets. ``order_col`` values must be distinct.
+    The input is checkpointed first (to the session's checkpoint folder), so
+    the range partitioner's sampling pass and the numbering read it instead of
+    computing it twice. The frame is range-partitioned and sorted; each
+    partition numbers its own rows, and a table of per-partition counts (one
+    row per partition) supplies the offsets. ``order_col`` values must be
+    distinct.
     """
-    sorted_df = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
+    shared_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
+    sorted_df = fixed.repartitionByRange(order_col).sortWithinPartitions(order_col)
     tagged = sorted_df.withColumn("_part", F.spark_partition_id())
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1

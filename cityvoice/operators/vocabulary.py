@@ -11,12 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityvoice.operators.bounded import INLINE_MAX_ENTRIES, collect_bounded, dense_index
+from cityvoice.schemas import VOCABULARY
 
 
-def fit_vocabulary(df: DataFrame, col: str = "categories") -> DataFrame:
-    """Distinct elements of ``col`` as ``(category, category_idx)``, 0-based, alphabetical."""
+def fit_vocabulary(df: DataFrame, col: str = "categories", bound: int = INLINE_MAX_ENTRIES) -> DataFrame:
+    """Distinct elements of ``col`` as ``(category, category_idx)``, 0-based, alphabetical.
+
+    A vocabulary of at most ``bound`` names is numbered on the driver after one
+    distinct aggregate (code-point order, as Spark sorts strings); a larger one
+    is numbered in parallel with ``dense_index``.
+    """
     distinct = df.select(F.explode(F.col(col)).alias("category")).distinct()
-    return dense_index(distinct, "category", "category_idx")
+    rows = collect_bounded(distinct, bound)
+    if rows is None:
+        return dense_index(distinct, "category", "category_idx")
+    names = sorted((r["category"] for r in rows), key=lambda s: s.encode("utf-8"))
+    return df.sparkSession.createDataFrame(list(zip(names, range(len(names)))), VOCABULARY)
 
 
 def vocabulary_labels(vocabulary: DataFrame, bound: int = INLINE_MAX_ENTRIES) -> list[str] | None:

@@ -26,14 +26,15 @@ def complaint_store(spark: SparkSession, source_dir: str) -> DataFrame:
 def _default_area(store: DataFrame) -> tuple[str | None, str | None]:
     """The busiest district (ties: smallest name) and its smallest subdistrict.
 
-    Two single-row aggregates; only their one-row results reach the driver.
+    One aggregate per district; only the winning row reaches the driver.
     """
-    row = explore.busiest_district(store).first()
+    per_district = store.groupBy("district").agg(
+        F.count(F.lit(1)).alias("n"), F.min("subdistrict").alias("first_subdistrict")
+    )
+    row = per_district.orderBy(F.col("n").desc(), F.col("district").asc()).first()
     if row is None:
         return None, None
-    district = row["district"]
-    sub = explore.filter_area(store, district).agg(F.min("subdistrict").alias("s")).first()
-    return district, sub["s"]
+    return row["district"], row["first_subdistrict"]
 
 
 def list_districts(spark: SparkSession, source_dir: str) -> DataFrame:
