@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from cityvoice.session import shared_root
@@ -62,3 +63,26 @@ def dense_index(df: DataFrame, order_col: str, name: str = "index") -> DataFrame
         local.join(F.broadcast(offsets), "_part")
         .select(*df.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int").alias(name))
     )
+
+
+def _sort_key(v):
+    if v is None:
+        return (0, ())
+    if isinstance(v, tuple):
+        return (1, tuple(_sort_key(x) for x in v))
+    return (1, v)
+
+
+def number_in_order(df: DataFrame, order_col: str, name: str = "index", bound: int = INLINE_MAX_ENTRIES) -> DataFrame:
+    """Number rows 0, 1, ... by ``order_col`` (NULL first); small inputs on the driver.
+
+    Up to ``bound`` rows are collected once, sorted (strings in code-point
+    order, as Spark sorts them) and numbered locally, so the input is computed
+    a single time; beyond the bound, ``dense_index`` spreads the work.
+    """
+    rows = collect_bounded(df, bound)
+    if rows is None:
+        return dense_index(df, order_col, name)
+    ordered = sorted(rows, key=lambda r: _sort_key(r[order_col]))
+    schema = T.StructType(df.schema.fields + [T.StructField(name, T.LongType(), False)])
+    return df.sparkSession.createDataFrame([tuple(r) + (i,) for i, r in enumerate(ordered)], schema)

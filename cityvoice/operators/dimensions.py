@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from cityvoice.functions.parsing import fill_placeholder, parse_grouped_number
 from cityvoice.functions.literals import parse_list_literal
-from cityvoice.operators.bounded import collect_bounded, dense_index, sized_broadcast
+from cityvoice.operators.bounded import collect_bounded, number_in_order, sized_broadcast
 
 # Month prefixes of the wide PM2.5 sheet, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -49,8 +49,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: str = ORDER_COL) ->
 
 
 def table_position(df: DataFrame, name: str = "position") -> DataFrame:
-    """0-based position of each row in table order, numbered without one big task."""
-    return dense_index(df, ORDER_COL, name).withColumn(name, F.col(name).cast("bigint"))
+    """0-based position of each row in table order."""
+    return number_in_order(df, ORDER_COL, name).withColumn(name, F.col(name).cast("bigint"))
 
 
 def lookup_district(df: DataFrame, dim: DataFrame, on: str = "district") -> DataFrame:

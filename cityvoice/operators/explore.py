@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cityvoice.operators.bounded import dense_index
+from cityvoice.operators.bounded import number_in_order
 
 # Map colours of a district's top three categories, then of every other one.
 RANK_COLORS = {1: [255, 0, 0], 2: [0, 128, 0], 3: [0, 0, 255]}
@@ -27,9 +27,9 @@ DEFAULT_CATEGORIES = ["ถนน", "ทางเท้า"]
 def list_districts(df: DataFrame, col: str = "district") -> DataFrame:
     """Distinct districts with their 1-based position in code-point order.
 
-    Numbered with ``dense_index``, so no single task sees every district.
+    Numbered in one small window when there are few districts, in parallel otherwise.
     """
-    numbered = dense_index(df.select(col).distinct(), col, "position")
+    numbered = number_in_order(df.select(col).distinct(), col, "position")
     return numbered.select(col, (F.col("position") + 1).cast("int").alias("position"))
 
 
@@ -48,7 +48,7 @@ def list_subdistricts(df: DataFrame, district: str | None = None) -> DataFrame:
 def list_categories(df: DataFrame, col: str = "categories") -> DataFrame:
     """Distinct array elements, numbered in code-point order."""
     distinct = df.select(F.explode(F.col(col)).alias("category")).distinct()
-    numbered = dense_index(distinct, "category", "position")
+    numbered = number_in_order(distinct, "category", "position")
     return numbered.select("category", (F.col("position") + 1).cast("int").alias("position"))
 
 
