@@ -96,6 +96,12 @@ def landmarks(sheet: DataFrame, lists: Sequence[str] = LANDMARK_LISTS[:5]) -> Da
     )
 
 
+def lookup_landmarks(df: DataFrame, sheet: DataFrame, on: str = "district") -> DataFrame:
+    """Add the district's five landmark lists (first gazetteer row; blanks as "none")."""
+    marks = landmarks(sheet).withColumnRenamed("district", "_lm_district")
+    return df.join(sized_broadcast(marks), F.col(on) == F.col("_lm_district"), "left").drop("_lm_district")
+
+
 def parse_sheet_lists(sheet: DataFrame) -> DataFrame:
     """Each gazetteer row with its six list columns restored to arrays."""
     positioned = table_position(with_table_order(sheet))

@@ -79,6 +79,28 @@ def load_regions(shapes: DataFrame) -> DataFrame:
     )
 
 
+def read_region_features(spark, path: str) -> DataFrame:
+    """A GeoJSON FeatureCollection file → ``(feature_no, properties, geometry)`` rows.
+
+    ``feature_no`` is the feature's 0-based position in the file; properties
+    and geometry stay JSON text, ready for ``load_regions``. Geometry is read
+    as text because ``Polygon`` and ``MultiPolygon`` coordinates nest to
+    different depths.
+    """
+    schema = "features array<struct<properties:string,geometry:string>>"
+    doc = spark.read.schema(schema).option("multiLine", True).json(path)
+    return doc.select(F.posexplode("features").alias("feature_no", "f")).select(
+        F.col("feature_no").cast("bigint").alias("feature_no"),
+        F.col("f.properties").alias("properties"),
+        F.col("f.geometry").alias("geometry"),
+    )
+
+
+def read_regions(spark, path: str) -> DataFrame:
+    """Regions of a GeoJSON boundary file, parsed as by ``load_regions``."""
+    return load_regions(read_region_features(spark, path))
+
+
 def region_summary(regions: DataFrame) -> DataFrame:
     """The public columns of ``load_regions``."""
     return regions.select(

@@ -83,3 +83,25 @@ def test_tagging_plan_is_a_broadcast_equi_join(spark, sf_small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_geojson_file_round_trip(spark, scratch_dir):
+    import json
+    import os
+
+    # a made-up two-feature boundary file
+    fc = {
+        "type": "FeatureCollection",
+        "features": [
+            {"type": "Feature", "properties": {"SNAME": "แขวง A ", "DNAME": "เขตX"},
+             "geometry": json.loads(SQUARE_WITH_HOLE)},
+            {"type": "Feature", "properties": {"SNAME": "แขวงB", "DNAME": "เขต Y"}, "geometry": json.loads(MULTI)},
+        ],
+    }
+    path = os.path.join(scratch_dir, "regions.geojson")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(fc, fh, ensure_ascii=False)
+    rows = geo.region_summary(geo.read_regions(spark, path)).orderBy("feature_no").collect()
+    assert [(r["feature_no"], r["subdistrict"], r["district"], r["geometry_type"], r["part_count"], r["ring_count"])
+            for r in rows] == [(0, "A", "X", "Polygon", 1, 2), (1, "B", "Y", "MultiPolygon", 2, 2)]
+    assert (rows[1]["min_lon"], rows[1]["max_lon"]) == (20.0, 31.0)
