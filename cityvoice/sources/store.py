@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cityvoice.operators.bounded import BROADCAST_MAX_ROWS, row_count_at_most
 from cityvoice.operators.curation import latest_per_key
 
 
@@ -30,6 +31,21 @@ def read_store(spark: SparkSession, target: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(target)
 
 
+def known_keys(spark: SparkSession, target: str, schema: T.StructType, keys: DataFrame) -> DataFrame:
+    """Keys of ``keys`` that ``target`` already holds.
+
+    When the batch's keys are few enough to broadcast, the store's key column
+    is probed against them map-side (a broadcast semi join), so the store is
+    scanned once and never shuffled; the result is at most the batch's size.
+    Otherwise both sides are shuffled on the key.
+    """
+    (key,) = keys.columns
+    stored = read_store(spark, target, schema).select(key)
+    if row_count_at_most(keys, BROADCAST_MAX_ROWS):
+        return stored.join(F.broadcast(keys.distinct()), key, "left_semi").distinct()
+    return stored.join(keys, key, "left_semi").distinct()
+
+
 def append_unique(
     df: DataFrame,
     target: str,
@@ -45,8 +61,8 @@ def append_unique(
     spark = df.sparkSession
     batch = latest_per_key(df, key, order)
     if path_exists(spark, target):
-        known = read_store(spark, target, df.schema).select(key)
-        if on_conflict == "error" and batch.join(known, key, "left_semi").limit(1).count() > 0:
+        known = known_keys(spark, target, df.schema, batch.select(key))
+        if on_conflict == "error" and known.limit(1).count() > 0:
             raise KnownKeyError(f"{target} already holds some {key} values of this batch")
         batch = batch.join(known, key, "left_anti")
     elif on_conflict not in ("skip", "error"):
