@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityvoice.operators.bounded import INLINE_MAX_ENTRIES, collect_bounded, dense_index
+from cityvoice.operators.bounded import INLINE_MAX_ENTRIES, collect_bounded, dense_index, sized_broadcast
 from cityvoice.schemas import VOCABULARY
 
 
@@ -67,16 +67,21 @@ def encode_categories(
 
 
 def _encode_by_join(df: DataFrame, vocabulary: DataFrame, col: str, out: str) -> DataFrame:
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    elems = keyed.select("_row", F.posexplode(F.col(col)).alias("_pos", "category"))
-    idx = (
+    """Encode through joins: distinct label arrays are exploded, looked up and regrouped.
+
+    Encoding depends only on the array's value, so it is computed once per
+    distinct array and joined back on the array itself (deterministic under
+    task retries, and repeated rows need no row identity).
+    """
+    arrays = df.select(F.col(col).alias("_arr")).filter(F.col("_arr").isNotNull()).distinct()
+    elems = arrays.select("_arr", F.posexplode("_arr").alias("_pos", "category"))
+    entries = F.struct("_pos", F.col("category_idx").cast("float").alias("i"))
+    encoded = (
         elems.join(vocabulary.select("category", "category_idx"), "category", "left")
-        .groupBy("_row")
-        .agg(F.array_sort(F.collect_list(F.struct("_pos", F.col("category_idx").cast("float").alias("i")))).alias("_e"))
-        .select("_row", F.transform("_e", lambda e: e["i"]).alias(out))
-    )
-    joined = keyed.join(idx, "_row", "left")
-    encoded = F.when(F.col(col).isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.col(out), F.array().cast("array<float>"))
+        .groupBy("_arr")
+        .agg(F.array_sort(F.collect_list(entries)).alias("_e"))
+        .select("_arr", F.transform("_e", lambda e: e["i"]).alias("_idx"))
     )
-    return joined.withColumn(out, encoded).drop("_row")
+    joined = df.join(sized_broadcast(encoded), F.col(col) == F.col("_arr"), "left")
+    value = F.when(F.col(col).isNotNull(), F.coalesce(F.col("_idx"), F.array().cast("array<float>")))
+    return joined.withColumn(out, value).drop("_arr", "_idx")

@@ -45,3 +45,21 @@ def test_store_skips_known_and_can_fail(spark, sf_small, scratch_dir):
     assert append_unique(rows, target) == 0
     with pytest.raises(KnownKeyError):
         append_unique(rows, target, on_conflict="error")
+
+
+def test_join_encoding_equals_inline_encoding(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from cityvoice.operators.curation import parse_export
+    from cityvoice.operators.vocabulary import encode_categories
+    from cityvoice.plans.tables import read_export
+
+    raw = read_export(spark, sf_small)
+    rows = parse_export(raw).select("ticket_id", "categories")
+    vocab = curated.fit_vocabulary(spark, sf_small)
+    inline = encode_categories(rows, vocab)
+    joined = encode_categories(rows, vocab, bound=1)
+    cols = ["ticket_id", "categories", "categories_idx"]
+    a, b = inline.select(*cols), joined.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert joined.filter(F.col("categories").isNull() & F.col("categories_idx").isNotNull()).count() == 0
