@@ -104,6 +104,18 @@ def read_workbooks(files: DataFrame) -> DataFrame:
     return files.select("file_name", "http_status", "content").mapInPandas(_records, ROW_SCHEMA)
 
 
+def read_workbook_files(spark, glob: str) -> DataFrame:
+    """Workbook files matching ``glob`` read as binary, then as ``read_workbooks`` rows."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(glob)
+    return read_workbooks(
+        files.select(
+            F.element_at(F.split("path", "/"), -1).alias("file_name"),
+            F.lit(200).alias("http_status"),
+            "content",
+        )
+    )
+
+
 def union_periods(rows: DataFrame, drop: Sequence[str] = ("No",)) -> DataFrame:
     """Union workbook rows by column name; a column a workbook lacks is NULL there.
 

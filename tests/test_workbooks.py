@@ -60,3 +60,15 @@ def test_union_by_name_skips_missing_files(spark):
     assert out.columns == ["file_name", "row_no", "road", "level", "speed"]
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("feb.xlsx", 0, "B", "slow", None), ("jan.xlsx", 0, "A", None, "10")]
+
+
+def test_workbook_files_from_a_folder(spark, scratch_dir):
+    import os
+
+    from cityvoice.sources.workbooks import read_workbook_files
+
+    for name, rows in [("a.xlsx", [["No", "road"], [1, "A"]]), ("b.xlsx", [["road"], ["B"], ["C"]])]:
+        with open(os.path.join(scratch_dir, name), "wb") as fh:
+            fh.write(_xlsx(rows))
+    out = union_periods(read_workbook_files(spark, scratch_dir))
+    assert sorted(tuple(r) for r in out.collect()) == [("a.xlsx", 0, "A"), ("b.xlsx", 0, "B"), ("b.xlsx", 1, "C")]
