@@ -14,8 +14,9 @@ from pyspark.sql.window import Window
 
 from cityvoice.session import shared_root
 
-# Rows a dimension may have and still be broadcast to every executor.
+# Rows and estimated bytes a dimension may have and still be broadcast to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 # Entries a vocabulary may have and still travel inside the plan as a literal.
 INLINE_MAX_ENTRIES = 10_000
@@ -26,8 +27,24 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` as is."""
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, when it has one."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and its estimated
+    size is within ``max_bytes``; otherwise ``df`` unchanged, for a shuffle join.
+
+    The row count is exact (a bounded ``limit`` count); the byte estimate comes
+    from the optimizer's statistics and guards against wide rows.
+    """
+    size = estimated_bytes(df)
+    if size is not None and size > max_bytes:
+        return df
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
