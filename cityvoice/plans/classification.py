@@ -7,6 +7,7 @@ the keyword scorer over that vocabulary; any scorer factory can be passed.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,13 +52,19 @@ def run_classify_batch(
     archive_path: str,
     store_path: str,
     make_scorer=None,
+    batch_id: str | None = None,
 ) -> ClassifyReport:
-    """Label located rows, archive the predictions, append new tickets to the store."""
+    """Label located rows, archive the predictions, append new tickets to the store.
+
+    Predictions go to their own ``batch=`` folder of the archive; the store
+    then gets the tickets it does not hold yet.
+    """
     labels = labels_of(curated.read_vocabulary(spark, vocabulary_path))
     scorer = make_scorer or clf.keyword_scorer(labels)
     predicted = clf.classify(located.select(*schemas.UNPREDICTED.names), scorer, labels)
-    predicted.write.mode("append").parquet(archive_path)
-    archived = spark.read.schema(schemas.STORED).parquet(archive_path)
+    batch_dir = f"{archive_path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
+    predicted.write.mode("overwrite").parquet(batch_dir)
+    archived = spark.read.schema(schemas.STORED).parquet(batch_dir)
     appended = append_unique(archived, store_path)
     return ClassifyReport(archived.count(), appended)
 
@@ -84,7 +91,7 @@ def classify_new_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     located = read_store(spark, f"{out}/located", schemas.UNPREDICTED)
     run_classify_batch(spark, located, report.vocabulary_path, f"{out}/predictions", store)
-    return spark.read.schema(schemas.STORED).parquet(f"{out}/predictions")
+    return spark.read.schema(schemas.STORED).parquet(f"{out}/predictions").drop("batch")
 
 
 def label_agreement(spark: SparkSession, source_dir: str, make_scorer=None) -> DataFrame:

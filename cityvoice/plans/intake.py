@@ -7,6 +7,7 @@ the classification queue and unlocated rows go to their own table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,30 +107,31 @@ def run_tag_batch(
     archive_path: str,
     queue_path: str,
     unlocated_path: str,
+    batch_id: str | None = None,
 ) -> TagReport:
     """Archive a drained inbox batch, tag it, and route located and unlocated rows.
 
-    The archive is written first and everything after reads the archived copy,
-    so the batch is fixed even if the inbox changes meanwhile. Located rows are
-    appended to the classification queue only for tickets it does not hold.
+    The batch is archived first, in its own ``batch=`` folder, and everything
+    after reads the archived copy, so the batch is fixed even if the inbox
+    changes meanwhile. Located rows are appended to the classification queue
+    only for tickets it does not hold; unlocated rows likewise to their table.
     """
-    inbox.write.mode("append").parquet(archive_path)
-    drained = spark.read.schema(inbox.schema).parquet(archive_path)
+    batch_dir = f"{archive_path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
+    inbox.write.mode("overwrite").parquet(batch_dir)
+    drained = spark.read.schema(inbox.schema).parquet(batch_dir)
     untagged = one_per_ticket(drained).select(*schemas.UNTAGGED.names)
-    index = geo.build_region_index(regions)
-    tagged = geo.tag_regions(untagged, regions, index=index)
+    tagged = geo.tag_regions(untagged, regions, index=geo.build_region_index(regions))
     obs = Observation("tag_batch")
     tagged = tagged.observe(
         obs,
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("district").isNotNull()).alias("located"),
     )
-    tagged.write.mode("overwrite").parquet(f"{archive_path}_tagged")
+    tagged_dir = f"{batch_dir}_tagged"
+    tagged.write.mode("overwrite").parquet(tagged_dir)
     counts = obs.get
-    stored = spark.read.schema(schemas.UNPREDICTED).parquet(f"{archive_path}_tagged")
-    stored.filter(F.col("district").isNull()).select(*schemas.UNTAGGED.names).write.mode("append").parquet(
-        unlocated_path
-    )
+    stored = spark.read.schema(schemas.UNPREDICTED).parquet(tagged_dir)
+    append_unique(stored.filter(F.col("district").isNull()).select(*schemas.UNTAGGED.names), unlocated_path)
     appended = append_unique(stored.filter(F.col("district").isNotNull()), queue_path)
     return TagReport(int(counts["processed"]), int(counts["located"]), appended)
 
