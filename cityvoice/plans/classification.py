@@ -11,7 +11,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cityvoice import schemas
 from cityvoice.operators import classify as clf

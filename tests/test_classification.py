@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cityvoice.operators import classify as clf
 from cityvoice.plans import classification

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cityvoice.operators import geo
 from cityvoice.plans import intake
