@@ -110,18 +110,32 @@ def region_summary(regions: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Exact containment, as Column expressions over ring arrays.
+# Exact containment, as Column expressions over rings.
+#
+# A ring is stored as a struct of two coordinate arrays, ``xs`` (longitudes)
+# and ``ys`` (latitudes), closed (last point = first point), so edge i joins
+# point i to point i + 1 and every access is a primitive array read.
+
+
+def closed_ring(ring: Column) -> Column:
+    """``[[lon, lat], ...]`` → ``struct(xs, ys)`` with the closing point present."""
+    first, last = F.get(ring, 0), F.get(ring, F.size(ring) - 1)
+    closed = F.when((first[0] == last[0]) & (first[1] == last[1]), ring).otherwise(
+        F.concat(ring, F.array(first))
+    )
+    return F.struct(
+        F.transform(closed, lambda p: p[0]).alias("xs"), F.transform(closed, lambda p: p[1]).alias("ys")
+    )
 
 
 def _edges(ring: Column):
-    """Edge index sequence 0..n-1; edge i joins point i to point (i+1) mod n."""
-    return F.sequence(F.lit(0), F.size(ring) - 1)
+    """Edge indices 0 .. n-2 of a closed ring of n points."""
+    return F.sequence(F.lit(0), F.greatest(F.size(ring["xs"]) - 2, F.lit(0)))
 
 
 def _edge_points(ring: Column, i: Column):
-    a = F.get(ring, i)
-    b = F.get(ring, (i + 1) % F.size(ring))
-    return a[0], a[1], b[0], b[1]
+    xs, ys = ring["xs"], ring["ys"]
+    return F.get(xs, i), F.get(ys, i), F.get(xs, i + 1), F.get(ys, i + 1)
 
 
 def on_ring(ring: Column, px: Column, py: Column) -> Column:
@@ -165,8 +179,14 @@ def part_contains(part: Column, px: Column, py: Column) -> Column:
     return inside_ring(F.get(part, 0), px, py) & ~in_hole
 
 
-def region_contains(parts: Column, px: Column, py: Column) -> Column:
-    return F.exists(parts, lambda p: part_contains(p, px, py))
+def region_contains(shapes: Column, px: Column, py: Column) -> Column:
+    """Any part of the region (``shapes``: parts of closed rings) contains the point."""
+    return F.exists(shapes, lambda p: part_contains(p, px, py))
+
+
+def in_box(r: Column, px: Column, py: Column) -> Column:
+    """Strictly inside the candidate's bounding box: a cheap test that runs first."""
+    return (px > r["min_lon"]) & (px < r["max_lon"]) & (py > r["min_lat"]) & (py < r["max_lat"])
 
 
 # ---------------------------------------------------------------------------
@@ -192,11 +212,14 @@ def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE)
     The index is measured (cell rows and coordinate pairs stored) in one small
     aggregate; it is broadcast only when both are under their bounds.
     """
-    by_cell = regions.select(
+    shaped = regions.withColumn("shapes", F.transform("parts", lambda part: F.transform(part, closed_ring)))
+    by_cell = shaped.select(
         F.explode(F.sequence(_cell(F.col("min_lon"), cell_size), _cell(F.col("max_lon"), cell_size))).alias("cx"),
         "min_lat",
         "max_lat",
-        F.struct("feature_no", "district", "subdistrict", "parts").alias("region"),
+        F.struct("feature_no", "district", "subdistrict", "shapes", "min_lon", "min_lat", "max_lon", "max_lat").alias(
+            "region"
+        ),
         "vertex_count",
     ).select(
         "cx",
@@ -234,7 +257,9 @@ def tag_regions(
     joined = keyed.join(
         cells, (F.col("_cx") == F.col("cx")) & (F.col("_cy") == F.col("cy")), "left"
     )
-    hit = F.get(F.filter(F.col("candidates"), lambda r: region_contains(r["parts"], px, py)), 0)
+    hit = F.get(
+        F.filter(F.col("candidates"), lambda r: in_box(r, px, py) & region_contains(r["shapes"], px, py)), 0
+    )
     return joined.withColumn("_hit", hit).select(
         *[F.col(c) for c in points.columns],
         F.col("_hit.district").alias("district"),

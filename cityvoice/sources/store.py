@@ -31,17 +31,21 @@ def read_store(spark: SparkSession, target: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(target)
 
 
-def known_keys(spark: SparkSession, target: str, schema: T.StructType, keys: DataFrame) -> DataFrame:
+def known_keys(
+    spark: SparkSession, target: str, schema: T.StructType, keys: DataFrame, key_count: int | None = None
+) -> DataFrame:
     """Keys of ``keys`` that ``target`` already holds.
 
-    When the batch's keys are few enough to broadcast, the store's key column
-    is probed against them map-side (a broadcast semi join), so the store is
-    scanned once and never shuffled; the result is at most the batch's size.
-    Otherwise both sides are shuffled on the key.
+    When the batch's keys are few enough to broadcast (``key_count``, or a
+    bounded count), the store's key column is probed against them map-side (a
+    broadcast semi join), so the store is scanned once and never shuffled; the
+    result is at most the batch's size. Otherwise both sides are shuffled on
+    the key.
     """
     (key,) = keys.columns
     stored = read_store(spark, target, schema).select(key)
-    if row_count_at_most(keys, BROADCAST_MAX_ROWS):
+    small = key_count <= BROADCAST_MAX_ROWS if key_count is not None else row_count_at_most(keys, BROADCAST_MAX_ROWS)
+    if small:
         return stored.join(F.broadcast(keys.distinct()), key, "left_semi").distinct()
     return stored.join(keys, key, "left_semi").distinct()
 
@@ -52,16 +56,21 @@ def append_unique(
     key: str = "ticket_id",
     order: str = "timestamp",
     on_conflict: str = "skip",
+    max_rows: int | None = None,
+    unique: bool = False,
 ) -> int:
     """Append rows of ``df`` whose ``key`` is not yet in ``target``; return rows written.
 
     Creates ``target`` when missing. ``on_conflict="error"`` raises
-    ``KnownKeyError`` instead of skipping known keys.
+    ``KnownKeyError`` instead of skipping known keys. ``max_rows``, when the
+    caller knows an upper bound on the rows of ``df``, saves a counting pass;
+    ``unique=True`` states that ``df`` already has one row per key and saves
+    the shuffle that picks the newest row per key.
     """
     spark = df.sparkSession
-    batch = latest_per_key(df, key, order)
+    batch = df if unique else latest_per_key(df, key, order)
     if path_exists(spark, target):
-        known = known_keys(spark, target, df.schema, batch.select(key))
+        known = known_keys(spark, target, df.schema, batch.select(key), max_rows)
         if on_conflict == "error" and known.limit(1).count() > 0:
             raise KnownKeyError(f"{target} already holds some {key} values of this batch")
         batch = batch.join(known, key, "left_anti")

@@ -117,9 +117,14 @@ def tag_stream(
         rows.write.mode("overwrite").parquet(staged)
         counts = obs.get
         fixed = spark.read.schema(schemas.UNPREDICTED).parquet(staged)
-        append_unique(fixed.filter(F.col("district").isNotNull()), queue)
-        append_unique(fixed.filter(F.col("district").isNull()).select(*schemas.UNTAGGED.names), unlocated)
         report = BatchReport(batch_id, int(counts["processed"]), int(counts["located"]))
+        append_unique(fixed.filter(F.col("district").isNotNull()), queue, max_rows=report.rows_located, unique=True)
+        append_unique(
+            fixed.filter(F.col("district").isNull()).select(*schemas.UNTAGGED.names),
+            unlocated,
+            max_rows=report.rows_processed - report.rows_located,
+            unique=True,
+        )
         result.reports.append(report)
         if metrics:
             spark.createDataFrame(
@@ -143,15 +148,18 @@ def classify_stream(
 
     Scoring runs in the streaming plan (an iterator pandas UDF). The archive
     keeps one partition per batch, replaced if the batch is replayed; the
-    store skips tickets it already holds.
+    store skips tickets it already holds. The input holds each ticket once
+    (the queue is appended to with ``append_unique``).
     """
     predicted = clf.classify(stream.select(*schemas.UNPREDICTED.names), make_scorer, labels)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = f"{archive.rstrip('/')}/batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(part)
-        append_unique(spark.read.schema(schemas.STORED).parquet(part), store)
+        obs = Observation(f"classify_{batch_id}")
+        batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(part)
+        rows = int(obs.get["rows"])
+        append_unique(spark.read.schema(schemas.STORED).parquet(part), store, max_rows=rows, unique=True)
 
     return _run(predicted.writeStream.foreachBatch(sink), checkpoint)
 
