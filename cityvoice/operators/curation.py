@@ -99,7 +99,7 @@ def latest_per_key(df: DataFrame, key: str = "ticket_id", order: str = "timestam
 
 def store_rows(raw: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
     """What the complaint store holds for an export: curated rows, one per ticket."""
-    return conform_schema(latest_per_key(clean_complaints(raw, vocabulary)), schemas.CURATED)
+    return latest_per_key(clean_complaints(raw, vocabulary))
 
 
 # Reference SQL (DuckDB dialect) for the steps above, over a view named

@@ -81,7 +81,8 @@ def run_clean_complaints(
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    return cleaning.conform_schema(spark.read.schema(schemas.CURATED).parquet(path), schemas.CURATED)
+    """A written curated table. Plain columns, so filters on them reach the Parquet scan."""
+    return spark.read.schema(schemas.CURATED).parquet(path)
 
 
 def clean_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,4 +150,4 @@ def store_curated_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     rerun = run_store_curated(spark, curated, out)
     if rerun != 0:
         raise RuntimeError(f"store rerun wrote {rerun} rows after {first}")
-    return cleaning.conform_schema(read_store(spark, out, schemas.CURATED), schemas.CURATED)
+    return read_store(spark, out, schemas.CURATED)

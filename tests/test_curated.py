@@ -32,7 +32,12 @@ def test_clean_report_counts(spark, sf_small, scratch_dir):
     assert (report.rows_before, report.rows_after) == (audit["rows_before"], audit["rows_after"])
     df = curated.read_curated(spark, report.curated_path)
     assert df.count() == report.rows_after
-    assert all(not f.nullable for f in df.schema.fields)
+    import glob
+
+    import pyarrow.parquet as pq
+
+    files = glob.glob(f"{scratch_dir}/c/*.parquet")
+    assert files and all(not f.nullable for f in pq.read_schema(files[0]))
 
 
 def test_store_skips_known_and_can_fail(spark, sf_small, scratch_dir):
