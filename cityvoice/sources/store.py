@@ -4,6 +4,11 @@ Appending is idempotent. Within a batch the newest row per ticket is kept,
 and tickets already in the store are removed with a ``left_anti`` join that
 reads only the store's key column. Re-running a job, or re-delivering a
 stream batch, therefore writes nothing new. It assumes one writer at a time.
+
+A store created with ``buckets=N`` is laid out in N folders by a hash of the
+key. Checking a batch then reads only the folders of the batch's keys
+(partition pruning), so the cost of an append follows the batch, not the
+store; choose N when the store is created and keep it.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cityvoice.operators.bounded import BROADCAST_MAX_ROWS, row_count_at_most
+from cityvoice.operators.bounded import BROADCAST_MAX_ROWS, collect_bounded, row_count_at_most
 from cityvoice.operators.curation import latest_per_key
 
 
@@ -27,12 +32,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+BUCKET_COL = "key_bucket"
+
+
+def key_bucket(key, buckets: int):
+    """Folder number of a key in a store of ``buckets`` folders."""
+    return F.pmod(F.xxhash64(F.col(key) if isinstance(key, str) else key), F.lit(buckets)).cast("int")
+
+
 def read_store(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(target)
+    """The store's rows with ``schema``'s columns (a bucket folder column is dropped)."""
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
+
+
+def _bucket_filter(spark: SparkSession, target: str, schema: T.StructType, keys: DataFrame, buckets: int):
+    (key,) = keys.columns
+    wanted = collect_bounded(keys.select(key_bucket(key, buckets).alias("b")).distinct(), buckets)
+    full = T.StructType(schema.fields + [T.StructField(BUCKET_COL, T.IntegerType())])
+    stored = spark.read.schema(full).parquet(target)
+    return stored.filter(F.col(BUCKET_COL).isin([r["b"] for r in wanted])).select(key)
 
 
 def known_keys(
-    spark: SparkSession, target: str, schema: T.StructType, keys: DataFrame, key_count: int | None = None
+    spark: SparkSession,
+    target: str,
+    schema: T.StructType,
+    keys: DataFrame,
+    key_count: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keys of ``keys`` that ``target`` already holds.
 
@@ -43,7 +70,10 @@ def known_keys(
     the key.
     """
     (key,) = keys.columns
-    stored = read_store(spark, target, schema).select(key)
+    if buckets:
+        stored = _bucket_filter(spark, target, schema, keys, buckets)
+    else:
+        stored = read_store(spark, target, schema).select(key)
     small = key_count <= BROADCAST_MAX_ROWS if key_count is not None else row_count_at_most(keys, BROADCAST_MAX_ROWS)
     if small:
         return stored.join(F.broadcast(keys.distinct()), key, "left_semi").distinct()
@@ -58,6 +88,7 @@ def append_unique(
     on_conflict: str = "skip",
     max_rows: int | None = None,
     unique: bool = False,
+    buckets: int | None = None,
 ) -> int:
     """Append rows of ``df`` whose ``key`` is not yet in ``target``; return rows written.
 
@@ -65,17 +96,22 @@ def append_unique(
     ``KnownKeyError`` instead of skipping known keys. ``max_rows``, when the
     caller knows an upper bound on the rows of ``df``, saves a counting pass;
     ``unique=True`` states that ``df`` already has one row per key and saves
-    the shuffle that picks the newest row per key.
+    the shuffle that picks the newest row per key. ``buckets`` lays the store
+    out in that many key-hash folders (see the module notes).
     """
     spark = df.sparkSession
     batch = df if unique else latest_per_key(df, key, order)
     if path_exists(spark, target):
-        known = known_keys(spark, target, df.schema, batch.select(key), max_rows)
+        known = known_keys(spark, target, df.schema, batch.select(key), max_rows, buckets)
         if on_conflict == "error" and known.limit(1).count() > 0:
             raise KnownKeyError(f"{target} already holds some {key} values of this batch")
         batch = batch.join(known, key, "left_anti")
     elif on_conflict not in ("skip", "error"):
         raise ValueError(f"unknown on_conflict {on_conflict!r}")
     obs = Observation("append_unique")
-    batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target)
+    out = batch.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if buckets:
+        out.withColumn(BUCKET_COL, key_bucket(key, buckets)).write.mode("append").partitionBy(BUCKET_COL).parquet(target)
+    else:
+        out.write.mode("append").parquet(target)
     return int(obs.get["rows"])

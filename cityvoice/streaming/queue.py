@@ -92,6 +92,7 @@ def tag_stream(
     checkpoint: str,
     metrics: str | None = None,
     cell_size: float = geo.DEFAULT_CELL_SIZE,
+    buckets: int | None = None,
 ) -> TagStreamResult:
     """Geo-tag new submissions as they arrive and append located ones to ``queue``.
 
@@ -99,7 +100,9 @@ def tag_stream(
     index. Per batch, repeats of a ticket collapse to one row, located rows are
     appended for tickets ``queue`` does not hold, unlocated rows likewise to
     ``unlocated``, and rows processed, rows located and the match rate are
-    reported (and appended to ``metrics`` when given).
+    reported (and appended to ``metrics`` when given). ``buckets`` lays the
+    queue and the unlocated table out by key hash, so each batch's check reads
+    only the folders of its own keys.
     """
     index = geo.build_region_index(regions, cell_size)
     untagged = stream.select(*schemas.UNTAGGED.names)
@@ -118,12 +121,14 @@ def tag_stream(
         counts = obs.get
         fixed = spark.read.schema(schemas.UNPREDICTED).parquet(staged)
         report = BatchReport(batch_id, int(counts["processed"]), int(counts["located"]))
-        append_unique(fixed.filter(F.col("district").isNotNull()), queue, max_rows=report.rows_located, unique=True)
+        located = fixed.filter(F.col("district").isNotNull())
+        append_unique(located, queue, max_rows=report.rows_located, unique=True, buckets=buckets)
         append_unique(
             fixed.filter(F.col("district").isNull()).select(*schemas.UNTAGGED.names),
             unlocated,
             max_rows=report.rows_processed - report.rows_located,
             unique=True,
+            buckets=buckets,
         )
         result.reports.append(report)
         if metrics:
@@ -143,6 +148,7 @@ def classify_stream(
     archive: str,
     store: str,
     checkpoint: str,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Classify located rows as they arrive; archive predictions; append new tickets to the store.
 
@@ -159,7 +165,7 @@ def classify_stream(
         obs = Observation(f"classify_{batch_id}")
         batch.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(part)
         rows = int(obs.get["rows"])
-        append_unique(spark.read.schema(schemas.STORED).parquet(part), store, max_rows=rows, unique=True)
+        append_unique(spark.read.schema(schemas.STORED).parquet(part), store, max_rows=rows, unique=True, buckets=buckets)
 
     return _run(predicted.writeStream.foreachBatch(sink), checkpoint)
 

@@ -68,3 +68,24 @@ def test_join_encoding_equals_inline_encoding(spark, sf_small):
     a, b = inline.select(*cols), joined.select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert joined.filter(F.col("categories").isNull() & F.col("categories_idx").isNotNull()).count() == 0
+
+
+def test_bucketed_store_reads_only_the_batch_buckets(spark, sf_small, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from cityvoice import schemas
+    from cityvoice.sources.store import _bucket_filter, append_unique, read_store
+
+    rows = curated.clean_complaints(spark, sf_small)
+    target = f"{scratch_dir}/bucketed"
+    first = append_unique(rows, target, buckets=16)
+    assert first == rows.select("ticket_id").distinct().count()
+    assert append_unique(rows, target, buckets=16) == 0
+    back = read_store(spark, target, schemas.CURATED)
+    assert back.columns == schemas.CURATED_COLUMNS and back.count() == first
+    one = rows.select("ticket_id").limit(1)
+    probe = _bucket_filter(spark, target, schemas.CURATED, one, 16)
+    plan = probe._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(key_bucket" in plan
+    assert probe.join(one, "ticket_id").count() == 1
+    assert back.filter(F.col("ticket_id").isNull()).count() == 0

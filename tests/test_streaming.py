@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from cityvoice import schemas
@@ -42,7 +44,8 @@ def test_drain_takes_each_entry_once(spark, scratch_dir):
     assert got == ["a", "a", "b", "c"]
 
 
-def test_tag_classify_count_chain_is_idempotent(spark, scratch_dir):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_tag_classify_count_chain_is_idempotent(spark, scratch_dir, buckets):
     def d(name):
         return os.path.join(scratch_dir, name)
 
@@ -52,10 +55,12 @@ def test_tag_classify_count_chain_is_idempotent(spark, scratch_dir):
     def run_all():
         res = queue.tag_stream(
             queue.inbox_stream(spark, d("inbox"), max_files_per_trigger=1), regions, d("located"), d("unlocated"),
-            d("tag_ckpt"), metrics=d("metrics"),
+            d("tag_ckpt"), metrics=d("metrics"), buckets=buckets,
+        )
+        located = spark.readStream.schema(schemas.UNPREDICTED).parquet(d("located")).select(*schemas.UNPREDICTED.names)
+        queue.classify_stream(
+            located, clf.keyword_scorer(labels), labels, d("predictions"), d("store"), d("cls_ckpt"), buckets=buckets
         )
-        located = spark.readStream.schema(schemas.UNPREDICTED).parquet(d("located"))
-        queue.classify_stream(located, clf.keyword_scorer(labels), labels, d("predictions"), d("store"), d("cls_ckpt"))
         queue.category_count_stream(spark, d("store"), d("counts"), d("cnt_ckpt"))
         return res
 
