@@ -14,7 +14,7 @@ from cityvoice.functions import (
 )
 
 
-@pytest.mark.parametrize("tz", ["UTC", "Asia/Bangkok", "America/New_York"])
+@pytest.mark.parametrize("tz", ["UTC", "Asia/Tokyo", "America/New_York"])
 def test_wall_clock_drops_offset_in_any_zone(spark, tz):
     spark.conf.set("spark.sql.session.timeZone", tz)
     try:
