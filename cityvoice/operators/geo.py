@@ -206,12 +206,33 @@ class RegionIndex:
     broadcastable: bool
 
 
+def _cell_span(lo: str, hi: str, cell_size: float) -> Column:
+    return _cell(F.col(hi), cell_size) - _cell(F.col(lo), cell_size) + 1
+
+
+def fit_cell_size(regions: DataFrame, cell_size: float, max_cells: int = BROADCAST_MAX_CELLS) -> float:
+    """``cell_size``, doubled until indexing every region needs at most ``max_cells`` entries.
+
+    Counted on the region table before anything is exploded, so one huge or
+    bogus bounding box cannot blow up the index.
+    """
+    while True:
+        total = regions.agg(
+            F.sum(_cell_span("min_lon", "max_lon", cell_size) * _cell_span("min_lat", "max_lat", cell_size)).alias("n")
+        ).first()["n"]
+        if total is None or total <= max_cells:
+            return cell_size
+        cell_size *= 2
+
+
 def build_region_index(regions: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> RegionIndex:
     """Index each region under every cell its bounding box touches.
 
-    The index is measured (cell rows and coordinate pairs stored) in one small
-    aggregate; it is broadcast only when both are under their bounds.
+    The cell size is first grown if the index would need too many entries.
+    The index is then measured (cell rows and coordinate pairs stored) in one
+    small aggregate; it is broadcast only when both are under their bounds.
     """
+    cell_size = fit_cell_size(regions, cell_size)
     shaped = regions.withColumn("shapes", F.transform("parts", lambda part: F.transform(part, closed_ring)))
     by_cell = shaped.select(
         F.explode(F.sequence(_cell(F.col("min_lon"), cell_size), _cell(F.col("max_lon"), cell_size))).alias("cx"),

@@ -104,3 +104,11 @@ def test_geojson_file_round_trip(spark, scratch_dir):
     assert [(r["feature_no"], r["subdistrict"], r["district"], r["geometry_type"], r["part_count"], r["ring_count"])
             for r in rows] == [(0, "A", "X", "Polygon", 1, 2), (1, "B", "Y", "MultiPolygon", 2, 2)]
     assert (rows[1]["min_lon"], rows[1]["max_lon"]) == (20.0, 31.0)
+
+
+def test_huge_box_grows_the_cell_size(spark):
+    big = '{"type": "Polygon", "coordinates": [[[-170,-80],[170,-80],[170,80],[-170,80],[-170,-80]]]}'
+    regions = geo.load_regions(_shapes(spark, [big]))
+    assert geo.fit_cell_size(regions, 0.001, max_cells=10_000) >= 0.001 * 2 ** 10
+    points = spark.createDataFrame([(0, 1.0, 1.0)], "id int, longitude double, latitude double")
+    assert geo.tag_regions(points, regions, cell_size=0.001).first()["district"] == "D0"
