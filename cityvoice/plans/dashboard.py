@@ -23,18 +23,16 @@ def complaint_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_rows(read_export(spark, source_dir))
 
 
-def _default_area(store: DataFrame) -> tuple[str | None, str | None]:
-    """The busiest district (ties: smallest name) and its smallest subdistrict.
+def default_area(store: DataFrame) -> DataFrame:
+    """One row: the busiest district (ties: smallest name) and its smallest subdistrict.
 
-    One aggregate per district; only the winning row reaches the driver.
+    A per-district aggregate and a top-1; it stays in the plan, so jobs that
+    default to it join against this one row instead of collecting it first.
     """
     per_district = store.groupBy("district").agg(
-        F.count(F.lit(1)).alias("n"), F.min("subdistrict").alias("first_subdistrict")
+        F.count(F.lit(1)).alias("_n"), F.min("subdistrict").alias("subdistrict")
     )
-    row = per_district.orderBy(F.col("n").desc(), F.col("district").asc()).first()
-    if row is None:
-        return None, None
-    return row["district"], row["first_subdistrict"]
+    return per_district.orderBy(F.col("_n").desc(), F.col("district").asc()).limit(1).select("district", "subdistrict")
 
 
 def list_districts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,9 +71,15 @@ def count_district_category(
 ) -> DataFrame:
     """Complaints in one district that carry one category (default: road)."""
     store = complaint_store(spark, source_dir)
-    if district is None:
-        district, _ = _default_area(store)
-    return explore.count_matching(store, district, category)
+    if district is not None:
+        return explore.count_matching(store, district, category)
+    area = default_area(store).select("district")
+    hits = store.filter(F.array_contains(F.col("categories"), F.lit(category))).groupBy("district").agg(
+        F.count(F.lit(1)).alias("complaint_count")
+    )
+    return area.join(hits, "district", "left").select(
+        "district", F.lit(category).alias("category"), F.coalesce("complaint_count", F.lit(0)).alias("complaint_count")
+    )
 
 
 def filtered_complaints(
@@ -85,12 +89,18 @@ def filtered_complaints(
     subdistrict: str | None = None,
     categories: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Complaints of one area carrying any chosen category."""
+    """Complaints of one area carrying any chosen category.
+
+    Without a district, the busiest district and its smallest subdistrict are
+    joined in as a one-row table.
+    """
     store = complaint_store(spark, source_dir)
-    if district is None:
-        district, subdistrict = _default_area(store)
     cats = explore.DEFAULT_CATEGORIES if categories is None else list(categories)
-    return explore.filtered_complaints(store, district, subdistrict, cats)
+    if district is not None:
+        return explore.filtered_complaints(store, district, subdistrict, cats)
+    area = F.broadcast(default_area(store))
+    on = (store["district"] == area["district"]) & (store["subdistrict"] == area["subdistrict"])
+    return store.join(area, on, "left_semi").filter(explore.any_category(cats))
 
 
 def complaint_preview(
