@@ -115,12 +115,22 @@ def category_counts(df: DataFrame, by: Sequence[str] = ("district",), col: str =
 def top_categories(df: DataFrame, k: int = 3, by: Sequence[str] = ("district",)) -> DataFrame:
     """The ``k`` most frequent categories among geolocated rows, per group.
 
-    Ties are broken by category in code-point order. Without groups the ranking
-    is a single ``row_number`` over at most one row per category.
+    Ties are broken by category in code-point order. Per group, a window over
+    at most one row per category keeps the first ``k`` (Spark cuts it early
+    with a window group limit); without groups, a top-``k`` selection picks
+    them before anything is numbered.
     """
     by = list(by)
-    ranked = category_counts(filter_geolocated(df), by).filter(F.col("position") <= k)
-    return ranked.select(*by, F.col("position").alias("rank"), "category", "occurrences")
+    rows = filter_geolocated(df)
+    if by:
+        ranked = category_counts(rows, by).filter(F.col("position") <= k)
+        return ranked.select(*by, F.col("position").alias("rank"), "category", "occurrences")
+    counts = explode_categories(rows.select("categories")).groupBy("category").agg(
+        F.count(F.lit(1)).alias("occurrences")
+    )
+    order = [F.col("occurrences").desc(), F.col("category").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "category", "occurrences")
 
 
 def count_matching(df: DataFrame, district: str, category: str) -> DataFrame:
