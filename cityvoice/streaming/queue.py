@@ -93,6 +93,7 @@ def tag_stream(
     metrics: str | None = None,
     cell_size: float = geo.DEFAULT_CELL_SIZE,
     buckets: int | None = None,
+    index: geo.RegionIndex | None = None,
 ) -> TagStreamResult:
     """Geo-tag new submissions as they arrive and append located ones to ``queue``.
 
@@ -102,9 +103,10 @@ def tag_stream(
     ``unlocated``, and rows processed, rows located and the match rate are
     reported (and appended to ``metrics`` when given). ``buckets`` lays the
     queue and the unlocated table out by key hash, so each batch's check reads
-    only the folders of its own keys.
+    only the folders of its own keys. A prebuilt ``index`` (from
+    ``geo.build_region_index``) can be passed to reuse it across restarts.
     """
-    index = geo.build_region_index(regions, cell_size)
+    index = index or geo.build_region_index(regions, cell_size)
     untagged = stream.select(*schemas.UNTAGGED.names)
     tagged = geo.tag_regions(untagged, regions, index=index)
     result = TagStreamResult(query=None)
