@@ -82,15 +82,24 @@ def export_curated_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_written_csv(spark, out, CSV_EXPORT_SCHEMA)
 
 
-def write_by_district(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+def write_by_district(
+    df: DataFrame, path: str, max_records_per_file: int = 1_000_000, num_partitions: int | None = None
+) -> None:
     """Write one folder per district, rows in each file ordered by time.
 
     Range partitioning on (district, timestamp) splits a busy district over
     several tasks, each writing its own time slice, instead of sending all of
-    its rows to one task.
+    its rows to one task. Without ``num_partitions`` the range count follows
+    the session's shuffle settings, and adaptive execution sizes the ranges by
+    bytes.
     """
+    ranged = (
+        df.repartitionByRange(num_partitions, "district", "timestamp")
+        if num_partitions
+        else df.repartitionByRange("district", "timestamp")
+    )
     (
-        df.repartitionByRange("district", "timestamp")
+        ranged
         .sortWithinPartitions("district", "timestamp")
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
