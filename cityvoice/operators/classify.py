@@ -8,7 +8,9 @@ expressions.
 
 Two scorers are provided: ``KeywordScorer`` (logit = occurrences of the
 label's exact text, minus 1), which is deterministic and has an exact SQL
-counterpart, and ``OnnxScorer``, an adapter for an exported transformer.
+counterpart, and ``OnnxScorer``, an adapter for an exported transformer. The
+keyword scorer can also be written as a column expression, which
+``classify`` uses so that keyword labelling never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityvoice.functions.labels import decode_labels, threshold_labels
+from cityvoice.functions.labels import decode_labels, keyword_logits, threshold_labels
 from cityvoice.workers import ship_package
 
 DEFAULT_BATCH_SIZE = 256
@@ -60,6 +62,10 @@ class KeywordScorerFactory:
     def __call__(self) -> KeywordScorer:
         return KeywordScorer(self.labels)
 
+    def native_logits(self, text):
+        """The same logits as a JVM expression (no Python worker involved)."""
+        return keyword_logits(text, self.labels)
+
 
 def keyword_scorer(labels: Sequence[str]) -> KeywordScorerFactory:
     return KeywordScorerFactory(tuple(labels))
@@ -162,9 +168,16 @@ def classify(
     ``categories_idx`` holds the ascending indices whose sigmoid score reaches
     ``threshold`` (as float); ``categories`` their names in the same order. An
     index outside ``labels`` stays in the indices and is left out of the names.
-    Rows with no label get empty arrays.
+    Rows with no label get empty arrays. A scorer that can be written as a
+    column expression (``native_logits``, as the keyword scorer can) is
+    evaluated in the JVM; any other runs through ``score_text``.
     """
-    scored = score_text(df.drop("categories", "categories_idx"), make_scorer, text_col, "_logits", batch_size)
+    base = df.drop("categories", "categories_idx")
+    native = getattr(make_scorer, "native_logits", None)
+    if native is not None:
+        scored = base.withColumn("_logits", native(F.col(text_col)))
+    else:
+        scored = score_text(base, make_scorer, text_col, "_logits", batch_size)
     idx = threshold_labels(F.col("_logits"), threshold)
     return (
         scored.withColumn("categories_idx", idx)

@@ -44,3 +44,14 @@ def test_classify_keeps_rows_without_labels_and_drops_unknown_names(spark):
     out3 = clf.classify(df, clf.keyword_scorer(["road", "tree", "and"]), ["road", "tree"]).collect()
     assert {r["ticket_id"]: r["categories"] for r in out3}["1"] == ["road", "tree"]
     assert {r["ticket_id"]: r["categories_idx"] for r in out3}["1"] == [0.0, 1.0, 2.0]
+
+
+def test_native_and_python_keyword_scores_agree(spark, sf_small):
+    from cityvoice.plans.tables import read_inbox
+
+    labels = ["ถนน", "ทางเท้า", "น้ำท่วม", "ต้นไม้"]
+    rows = read_inbox(spark, sf_small).select("ticket_id", "complaint")
+    scorer = clf.keyword_scorer(labels)
+    python_side = clf.score_text(rows, scorer).select("ticket_id", "logits")
+    native_side = rows.select("ticket_id", scorer.native_logits(rows["complaint"]).alias("logits"))
+    assert python_side.exceptAll(native_side).count() == 0 and native_side.exceptAll(python_side).count() == 0
