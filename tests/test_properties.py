@@ -89,3 +89,73 @@ def test_top_categories_do_not_depend_on_partitioning(spark, sf_small, parts):
     base = explore.top_categories(store).collect()
     other = explore.top_categories(store.repartition(parts)).collect()
     assert sorted(map(tuple, base)) == sorted(map(tuple, other))
+
+
+def _python_label_set(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.search(r"\{(.*)\}", text, re.S)
+    if not m:
+        return []
+    return [x.strip(" ") for x in m.group(1).split(",") if x.strip(" ") != ""]
+
+
+def _python_grouped_number(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.search(r"(\d[\d,]*(\.\d+)?)", text, re.A)
+    return float(m.group(1).replace(",", "")) if m else None
+
+
+TEXT = st.text(alphabet=st.sampled_from(list("{},  ab1.,-ถนน\n")), max_size=20)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=40))
+def test_label_sets_and_numbers_agree_with_python(spark, texts):
+    from cityvoice.functions import parse_grouped_number, parse_label_set
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: (r["l"], r["n"]) for r in df.select(
+        "i", parse_label_set("t").alias("l"), parse_grouped_number("t").alias("n")).collect()}
+    for i, t in enumerate(texts):
+        want_n = _python_grouped_number(t)
+        assert got[i][0] == _python_label_set(t)
+        assert (got[i][1] is None and want_n is None) or abs(got[i][1] - want_n) <= 1e-9 * max(1.0, abs(want_n))
+
+
+STAMP = st.tuples(
+    st.integers(2020, 2026), st.integers(1, 12), st.integers(1, 31), st.integers(0, 23), st.integers(0, 59),
+    st.integers(0, 59), st.one_of(st.none(), st.integers(0, 999999)), st.sampled_from(["", "+07", "+00", "Z", " "]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(parts=st.lists(STAMP, min_size=1, max_size=30))
+def test_wall_clock_agrees_with_python(spark, parts):
+    import datetime as dt
+    import re
+
+    from cityvoice.functions import parse_wall_clock
+
+    texts = [
+        f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}" + (f".{f:06d}" if f is not None else "") + z
+        for y, mo, d, h, mi, s, f, z in parts
+    ]
+
+    def python_side(t):
+        bare = re.sub(r"\+\d{2}$", "", t)
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?", bare):
+            return None
+        try:
+            return dt.datetime.fromisoformat(bare)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", parse_wall_clock("t").alias("v")).collect()}
+    assert got == {i: python_side(t) for i, t in enumerate(texts)}
