@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityvoice.functions.html import html_facts
+from cityvoice.session import shared_root
 from cityvoice.workers import ship_package
 
 DEFAULT_BASE_URL = "https://th.wiki.example"
@@ -50,10 +51,23 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def parse_pages(pages: DataFrame, container=("table", "role", "presentation")) -> DataFrame:
-    """``(page_id, url, html)`` → ``(page_id, url, facts)``, one parse per page."""
-    ship_package(pages.sparkSession)
-    return pages.select("page_id", "url", html_facts(F.col("html"), tuple(container)).alias("facts"))
+def parse_pages(
+    pages: DataFrame, container=("table", "role", "presentation"), materialize: bool = True
+) -> DataFrame:
+    """``(page_id, url, html)`` → ``(page_id, url, facts)``, one parse per page.
+
+    The parsed facts feed both the link list and the linked pages, so by
+    default they are checkpointed to the session's checkpoint folder: each
+    page is parsed once, and a lost executor does not send pages back through
+    the parser.
+    """
+    spark = pages.sparkSession
+    ship_package(spark)
+    parsed = pages.select("page_id", "url", html_facts(F.col("html"), tuple(container)).alias("facts"))
+    if not materialize:
+        return parsed
+    shared_root(spark)
+    return parsed.checkpoint(eager=True)
 
 
 def extract_links(parsed: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -76,11 +90,8 @@ def _last(arr: Column) -> Column:
     return F.try_element_at(arr, F.lit(-1))
 
 
-def extract_infobox(linked: DataFrame) -> DataFrame:
-    """Names, population, density, codes and address from each page's infobox.
-
-    Where several rows match a rule, the last one wins.
-    """
+def infobox_fields() -> dict[str, Column]:
+    """Infobox fields of a parsed page, by name, as columns (see ``extract_infobox``)."""
     rows = F.coalesce(F.col("facts.infobox"), F.array())
     pop_rows = F.filter(
         rows,
@@ -98,16 +109,23 @@ def extract_infobox(linked: DataFrame) -> DataFrame:
         hits = F.filter(rows, lambda r: r["th"].contains(header) & r["td"].isNotNull())
         return strip_text(_last(hits)["td"])
 
-    return linked.select(
-        "page_id",
-        F.substring(strip_text(F.col("facts.title")), 4, 1 << 30).alias("thai_name"),
-        F.substring(last_td(ROMAN_HEADER), 6, 1 << 30).alias("english_name"),
-        population.try_cast("bigint").alias("population"),
-        F.replace(last_match(DENSITY_PATTERN), F.lit(","), F.lit("")).alias("density"),
-        last_match(POSTAL_PATTERN).alias("postal_code"),
-        last_match(GEOCODE_PATTERN).alias("geocode"),
-        last_td(ADDRESS_HEADER).alias("office_address"),
-    )
+    return {
+        "thai_name": F.substring(strip_text(F.col("facts.title")), 4, 1 << 30),
+        "english_name": F.substring(last_td(ROMAN_HEADER), 6, 1 << 30),
+        "population": population.try_cast("bigint"),
+        "density": F.replace(last_match(DENSITY_PATTERN), F.lit(","), F.lit("")),
+        "postal_code": last_match(POSTAL_PATTERN),
+        "geocode": last_match(GEOCODE_PATTERN),
+        "office_address": last_td(ADDRESS_HEADER),
+    }
+
+
+def extract_infobox(linked: DataFrame) -> DataFrame:
+    """Names, population, density, codes and address from each page's infobox.
+
+    Where several rows match a rule, the last one wins.
+    """
+    return linked.select("page_id", *[c.alias(n) for n, c in infobox_fields().items()])
 
 
 def section_items(sections: Column, pattern: str) -> Column:
@@ -165,27 +183,55 @@ def expand_children(districts: DataFrame, rows: DataFrame) -> DataFrame:
     return districts.select("page_id", F.col("thai_name").alias("district_thai_name")).join(sub, "page_id", "left")
 
 
+# Gazetteer columns for the landmark kinds, in the saved sheet's names.
+GAZETTEER_LISTS = {
+    "worship": "District_Place_of_worship",
+    "education": "District_Education_location",
+    "heritage": "District_Cultural_heritage",
+    "commerce": "District_Commercial_areas",
+    "transport": "District_Transportation",
+    "agency": "District_Agency",
+}
+
+
 def build_gazetteer(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """One row per linked district and subdistrict: infobox, landmark lists, table row."""
+    """One row per linked district and subdistrict: infobox, landmark lists, table row.
+
+    Columns follow the saved gazetteer sheet (``District_*``, ``SubDistrict_*``),
+    with the landmark lists as real arrays. Every field comes from one parse of
+    each page in a single projection: the table rows are exploded with
+    ``posexplode_outer``, so a district without subdistrict rows keeps one row
+    and no join is needed.
+    """
     parsed = parse_pages(pages)
-    links = extract_links(parsed, base_url)
-    linked = linked_pages(parsed, links)
-    info = extract_infobox(linked)
-    lists = extract_section_lists(linked).groupBy("page_id").pivot("kind", list(SECTION_PATTERNS)).agg(
-        F.first("items")
-    )
-    table = extract_table(linked)
-    district = info.join(lists, "page_id", "left")
-    return district.join(
-        table.select(
-            "page_id",
-            "row_no",
-            F.col("thai_name").alias("subdistrict_thai_name"),
-            F.col("english_name").alias("subdistrict_english_name"),
-            F.col("area").alias("subdistrict_area"),
-            F.col("population").alias("subdistrict_population"),
-            F.col("density").alias("subdistrict_density"),
-        ),
+    linked = linked_pages(parsed, extract_links(parsed, base_url))
+    info = infobox_fields()
+    sections = F.coalesce(F.col("facts.sections"), F.array())
+    wide = linked.select(
         "page_id",
-        "left",
+        info["thai_name"].alias("District_Thai_Name"),
+        info["english_name"].alias("District_English_Name"),
+        info["postal_code"].alias("District_Postal_Code"),
+        info["geocode"].alias("District_Geocode"),
+        info["office_address"].alias("District_Office_Address"),
+        info["population"].alias("District_Population_2566"),
+        info["density"].alias("District_Density_2566"),
+        *[section_items(sections, SECTION_PATTERNS[k]).alias(name) for k, name in GAZETTEER_LISTS.items()],
+        F.col("facts.wikitable.headers").alias("_headers"),
+        F.posexplode_outer("facts.wikitable.rows").alias("row_no", "_cells"),
+    )
+    sub = {
+        "SubDistrict_Thai_Name": TABLE_FIELDS["thai_name"],
+        "SubDistrict_English_Name": TABLE_FIELDS["english_name"],
+        "SubDistrict_Area": TABLE_FIELDS["area"],
+        "SubDistrict_Population_2566": TABLE_FIELDS["population"],
+        "SubDistrict_Density_2566": TABLE_FIELDS["density"],
+    }
+    return wide.select(
+        *[c for c in wide.columns if not c.startswith("_") and c != "row_no"],
+        F.col("row_no").cast("int").alias("row_no"),
+        *[
+            F.when(F.col("_cells").isNotNull(), _field(F.col("_headers"), F.col("_cells"), h)).alias(name)
+            for name, h in sub.items()
+        ],
     )

@@ -186,3 +186,21 @@ def test_real_pages_match_python_rules(spark, request, which):
         assert {k: v for k, v in got.items() if k != "page_id"} == want_info
         for kind, items in want_lists.items():
             assert lists[(page_id, kind)] == items
+
+
+def test_gazetteer_rows_follow_the_parts(wiki, spark):
+    parsed, _, linked = wiki
+    df = pages.build_gazetteer(parsed.sparkSession.createDataFrame(
+        [(1, "https://th.wiki.example/wiki/index", INDEX),
+         (2, "https://th.wiki.example/wiki/A&B", PAGE_A),
+         (4, "https://th.wiki.example/wiki/C", PAGE_C)],
+        "page_id long, url string, html string"))
+    rows = {(r["page_id"], r["row_no"]): r.asDict() for r in df.collect()}
+    assert set(rows) == {(2, 0), (2, 1), (4, None)}
+    a = rows[(2, 0)]
+    assert a["District_Thai_Name"] == "อัลฟา" and a["District_Population_2566"] == 12345
+    assert a["District_Place_of_worship"] == ["วัดหนึ่งวัดสอง", "วัดสอง"]
+    assert a["SubDistrict_Thai_Name"] == "แขวงหนึ่ง" and rows[(2, 1)]["SubDistrict_English_Name"] == ""
+    assert rows[(4, None)]["SubDistrict_Thai_Name"] is None
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan  # pages were parsed once, before this plan
