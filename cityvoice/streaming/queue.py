@@ -55,11 +55,12 @@ def drain_queue(
     archive: str,
     checkpoint: str,
     schema: T.StructType = schemas.INBOX,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Archive every pending inbox entry exactly once, then stop.
 
-    The file sink writes each micro-batch with its own commit log, so a batch
+    ``max_files_per_trigger`` bounds the files per micro-batch (all pending
+    files by default). The file sink writes each micro-batch with its own commit log, so a batch
     is in the archive once even if it ran twice; the checkpoint records which
     inbox files were taken, so a later run sees only newer ones.
     """
