@@ -159,7 +159,9 @@ def ray_crossings(ring: Column, px: Column, py: Column) -> Column:
     def step(acc, i):
         ax, ay, bx, by = _edge_points(ring, i)
         straddles = (ay > py) != (by > py)
-        crosses = straddles & (px < (bx - ax) * (py - ay) / (by - ay) + ax)
+        # side of the edge the point is on, as for the on-edge test; no division
+        orient = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+        crosses = straddles & (orient != 0) & ((orient > 0) == (by > ay))
         return acc + F.when(crosses, 1).otherwise(0)
 
     return F.aggregate(_edges(ring), F.lit(0), step)

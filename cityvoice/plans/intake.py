@@ -164,10 +164,10 @@ def _on_ring_sql(ring: str) -> str:
 
 def _odd_crossings_sql(ring: str) -> str:
     a, b = f"{ring}[i + 1]", f"{ring}[(i + 1) % len({ring}) + 1]"
+    orient = f"(({b}[1] - {a}[1]) * (py - {a}[2]) - ({b}[2] - {a}[2]) * (px - {a}[1]))"
     return (
         f"(list_sum(list_transform(range(len({ring})), lambda i: CASE WHEN "
-        f"(({a}[2] > py) <> ({b}[2] > py)) AND "
-        f"px < ({b}[1] - {a}[1]) * (py - {a}[2]) / ({b}[2] - {a}[2]) + {a}[1] "
+        f"(({a}[2] > py) <> ({b}[2] > py)) AND {orient} <> 0 AND (({orient} > 0) = ({b}[2] > {a}[2])) "
         f"THEN 1 ELSE 0 END)) % 2 = 1)"
     )
 
