@@ -55,3 +55,10 @@ def test_native_and_python_keyword_scores_agree(spark, sf_small):
     python_side = clf.score_text(rows, scorer).select("ticket_id", "logits")
     native_side = rows.select("ticket_id", scorer.native_logits(rows["complaint"]).alias("logits"))
     assert python_side.exceptAll(native_side).count() == 0 and native_side.exceptAll(python_side).count() == 0
+
+
+def test_predictions_attach_by_ticket(spark):
+    rows = spark.createDataFrame([("a", "x"), ("b", "y")], "ticket_id string, complaint string")
+    preds = spark.createDataFrame([("a", ["road"])], "ticket_id string, categories array<string>")
+    got = {r["ticket_id"]: r["categories"] for r in clf.attach_predictions(rows, preds).collect()}
+    assert got == {"a": ["road"], "b": None}

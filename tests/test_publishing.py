@@ -147,3 +147,12 @@ def test_approx_top_categories_bounds(spark, request, which):
         third = ordered[2] if len(ordered) >= 3 else 0
         must = {c for c, n in counts[d].items() if n > third + 2 * e * totals[d]}
         assert must <= {r["category"] for r in rows}
+
+
+def test_fixed_size_sample_is_repeatable(spark, sf_small):
+    from cityvoice.operators.sampling import sample_rows
+
+    raw = spark.read.parquet(f"{sf_small}/complaint_export.parquet")
+    a = sample_rows(raw, n=25, seed=3).collect()
+    b = sample_rows(raw, n=25, seed=3).collect()
+    assert len(a) == 25 and a == b

@@ -60,3 +60,14 @@ def test_placeholder_and_grouped_numbers(spark):
     rows = df.select(fill_placeholder("v").alias("f"), parse_grouped_number("v").alias("n")).collect()
     assert [r["f"] for r in rows] == ["ไม่มี", "ไม่มี", "nan", "ไม่มี", "1,105.94", "ไม่มี"]
     assert [r["n"] for r in rows] == [None, None, None, None, 1105.94, None]
+
+
+def test_landmark_lookup_keeps_rows(spark, sf_small):
+    from cityvoice.operators.dimensions import lookup_landmarks
+    from cityvoice.plans.dashboard import complaint_store
+
+    store = complaint_store(spark, sf_small).select("ticket_id", "district")
+    sheet = spark.read.parquet(f"{sf_small}/district_sheet.parquet")
+    out = lookup_landmarks(store, sheet)
+    assert out.count() == store.count()
+    assert {"place_of_worship", "transportation"} <= set(out.columns)
