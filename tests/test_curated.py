@@ -89,3 +89,16 @@ def test_bucketed_store_reads_only_the_batch_buckets(spark, sf_small, scratch_di
     assert "PartitionFilters: [isnotnull(key_bucket" in plan
     assert probe.join(one, "ticket_id").count() == 1
     assert back.filter(F.col("ticket_id").isNull()).count() == 0
+
+
+def test_join_encoding_handles_null_empty_and_unknown(spark):
+    from cityvoice.operators.vocabulary import encode_categories
+
+    vocab = spark.createDataFrame([("a", 0), ("b", 1)], "category string, category_idx int")
+    rows = spark.createDataFrame(
+        [(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["zz", "a"]), (5, ["b", "a", "b"])],
+        "id int, categories array<string>",
+    )
+    for bound in (10, 1):
+        got = {r["id"]: r["categories_idx"] for r in encode_categories(rows, vocab, bound=bound).collect()}
+        assert got == {1: [1.0, 0.0, 1.0], 2: [], 3: None, 4: [None, 0.0], 5: [1.0, 0.0, 1.0]}
