@@ -159,3 +159,16 @@ def test_wall_clock_agrees_with_python(spark, parts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: r["v"] for r in df.select("i", parse_wall_clock("t").alias("v")).collect()}
     assert got == {i: python_side(t) for i, t in enumerate(texts)}
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(values=st.lists(st.text(alphabet=st.sampled_from(list("abถนน ZB1")), min_size=1, max_size=6), min_size=1,
+                       max_size=60, unique=True))
+def test_parallel_numbering_equals_driver_numbering(spark, values):
+    from cityvoice.operators.bounded import number_in_order
+
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(5)
+    small = {r["v"]: r["i"] for r in number_in_order(df, "v", "i").collect()}
+    large = {r["v"]: r["i"] for r in number_in_order(df, "v", "i", bound=1).collect()}
+    assert small == large
+    assert sorted(small.values()) == list(range(len(values)))
