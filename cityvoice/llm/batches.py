@@ -19,19 +19,22 @@ from cityvoice.workers import ship_package
 
 SLICE_BYTES = 4 << 20
 
-# Entries that a worker remembers; when full, it starts over.
-REMEMBERED = 400_000
+# Entries that a worker remembers at least; it holds up to twice as many.
+REMEMBERED = 300_000
 
 
 class Memory(dict):
-    """A dictionary that computes what it lacks."""
+    """A dictionary that computes what it lacks and forgets what has not been used for long."""
 
     def __init__(self, compute, limit: int = REMEMBERED):
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit, self.older = compute, limit, {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import codecs
 import re
-import struct
+from array import array
 from itertools import groupby
 
 import numpy as np
@@ -59,7 +59,7 @@ class PieceModel:
         self.words = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
         self.fits = Memory(lambda pair: self.merged(pair[0] + pair[1]) == [*pair])
         self.shorter = Memory(lambda p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None))
-        self.packed = Memory(lambda word: np.array(self.encode_word(word), "<i4").tobytes())
+        self.packed = Memory(lambda word: array("i", self.encode_word(word)).tobytes())
 
     def merged(self, text: str) -> list[str]:
         """Plain merging: the pair with the best score first, the leftmost of equals."""
@@ -73,6 +73,10 @@ class PieceModel:
         """Ids of a word; a character without a piece becomes its UTF-8 bytes."""
         if word in self.ids:
             return [self.ids[word]]
+        # the longest pieces one after another are right for most words
+        pieces = [piece for _, (_, piece) in self.automaton.iter_long(word)]
+        if sum(map(len, pieces)) == len(word) and all(map(self.fits.__getitem__, zip(pieces, pieces[1:]))):
+            return [*map(self.ids.__getitem__, pieces)]
         longest: list[str | None] = [None] * len(word)
         for end, (before, piece) in self.automaton.iter(word):  # by end, so the longest from a place comes last
             longest[end - before] = piece
@@ -106,9 +110,9 @@ class PieceModel:
         return [self.ids[p] for p in pieces]
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian 32-bit numbers, an end id last."""
+        """Ids of a text as 32-bit numbers, an end id last."""
         words = self.words.findall(self.prefix + text.replace(" ", SPACE)) if text else ()
-        return b"".join(map(self.packed.__getitem__, words)) + struct.pack("<i", self.end)
+        return b"".join(map(self.packed.__getitem__, words)) + array("i", [self.end]).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; a byte that is part of no character becomes U+FFFD."""
@@ -145,7 +149,7 @@ def encode_and_decode(documents: DataFrame, model_file: str) -> DataFrame:
     def function(part: pa.RecordBatch) -> list:
         model = piece_model(serialized.value)
         packed = [model.encode(t or "") for t in part.column(1).to_pylist()]
-        ids = np.frombuffer(b"".join(packed), "<i4")
+        ids = np.frombuffer(b"".join(packed), np.int32)
         ends = np.cumsum([0, *map(len, packed)]) // 4
         decoded = [model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
         return [part.column(0), pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids)), decoded]
