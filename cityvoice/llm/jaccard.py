@@ -13,17 +13,15 @@ How the links are found:
 3. In each bucket every class is compared with one centre. That joins the large
    groups of near copies without comparing all their pairs.
 4. What remains are buckets whose classes are still in several components.
-   Their classes become points: each shingle is hashed into one of ``GROUPS``
-   groups, and a coordinate counts the shingles of a group. An R-tree over the
+   Their classes become points: each shingle is hashed into one of
+   2**``GROUP_BITS`` groups, and a coordinate counts the shingles of a group. An R-tree over the
    points finds the pairs that could still link, because the sum of the smaller
    coordinates bounds the overlap of two sets, and of a set with all sets under
-   a node. These pairs are verified like the first.
+   a node. These pairs are verified as long as they lie in different components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,9 +35,9 @@ from cityvoice.workers import ship_package
 
 WIDTH = 5
 BANDS, ROWS = 24, 3
-GROUPS = 64
-# Points of one R-tree, at most about; a larger bucket is searched in as many blocks as it takes.
-BLOCK = 2048
+GROUP_BITS = 9
+# Classes of a bucket that are searched together, about.
+BLOCK = 1024
 LEAF = 32
 
 FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -142,45 +140,48 @@ class CountTree:
         return self.order[found]
 
 
-def _search_block(percent: int):
-    def search(rows: pa.Table) -> pa.Table:
-        names, roots, queries = (rows.column(c).to_numpy() for c in ("class", "root", "query"))
-        points = np.frombuffer(b"".join(rows.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
-        sizes = points.sum(1)
+def _link_block(percent: int):
+    """Links between the components of one block, no more than it takes to join them."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        names, roots, queries = (np.array(rows.column(c)) for c in ("class", "root", "query"))
+        sets = [np.asarray(s.values) for chunk in rows.column("shingles").chunks for s in chunk]
+        points = np.array([np.bincount(s.view(np.uint64) >> np.uint64(64 - GROUP_BITS), minlength=1 << GROUP_BITS) for s in sets], np.int32)
         there = np.flatnonzero(~queries)
-        tree = CountTree(points[there], sizes[there])
-        pairs: list[tuple[int, int]] = []
+        tree = CountTree(points[there], points[there].sum(1))
+        links = []
         for i in np.flatnonzero(queries):
-            near = there[tree.search(points[i], int(sizes[i]), percent)]
-            near = near[roots[near] != roots[i]]
-            pairs += zip(np.minimum(names[near], names[i]).tolist(), np.maximum(names[near], names[i]).tolist())
-        a, b = zip(*sorted(set(pairs))) if pairs else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    return search
+            near = there[tree.search(points[i], len(sets[i]), percent)]
+            for j in near[roots[near] != roots[i]]:
+                if roots[i] != roots[j]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if (100 + percent) * shared >= percent * (len(sets[i]) + len(sets[j])):
+                        links.append((names[i], names[j]))
+                        roots[roots == roots[j]] = roots[i]
+        return pa.table({side: pa.array([x[k] for x in links], pa.int64()) for k, side in enumerate("ab")})
 
+    return link
 
-def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points = [np.bincount(np.asarray(s.values).view(np.uint64) >> np.uint64(58), minlength=GROUPS).astype(np.int32).tobytes() for s in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(points, pa.binary())], names=["class", "point"])
 
-
-def remaining_pairs(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a bucket but no component, and that their count vectors allow to link.
+def remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links between classes that share a bucket but no component.
 
     In each bucket the classes outside of its first component are looked up
-    among all its classes, block by block.
+    among all its classes. A bucket over ``BLOCK`` classes is cut into blocks,
+    and each block of the one side meets each of the other.
     """
     placed = members.where("size > 2").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    mixed_buckets = placed.groupBy("key").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
-    open_members = placed.join(mixed_buckets, "key").withColumn("blocks", (F.col("size") / BLOCK).cast("int") + 1)
-    points = sets.select("class", "shingles").mapInArrow(_points, "class long, point binary")
-    columns = ["key", "class", "root", "point"]
-    located = open_members.join(points, "class")
-    trees = located.select(*columns, F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block"), F.lit(False).alias("query"))
-    queries = located.where("root != first").select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("query"))
-    return trees.union(queries).groupBy("key", "block").applyInArrow(_search_block(percent), "a long, b long").distinct()
+    split = placed.groupBy("key").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
+    located = (
+        placed.join(split, "key")
+        .withColumn("blocks", (F.col("size") / BLOCK).cast("int") + 1)
+        .withColumn("own", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(sets, "class")
+    )
+    trees = located.select("key", "own", "other", "class", "root", "shingles", F.lit(False).alias("query"))
+    queries = located.where("root != first").select("key", F.col("other").alias("own"), F.col("own").alias("other"), "class", "root", "shingles", F.lit(True).alias("query"))
+    return trees.union(queries).groupBy("key", "own", "other").applyInArrow(_link_block(percent), "a long, b long").distinct()
 
 
 def link_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -200,10 +201,9 @@ def link_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     members = buckets.join(centres, "key").checkpoint()
     sets = class_sets(documents, classes.join(members.select("class").distinct(), "class", "left_semi")).checkpoint()
 
-    pairs = members.where("class != centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct().checkpoint()
+    pairs = members.where("class != centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
     links = verified(pairs, sets, percent).checkpoint()
-    left = remaining_pairs(members, sets, components(links), percent).join(pairs, ["a", "b"], "left_anti")
-    roots = components(links.union(verified(left, sets, percent)))
+    roots = components(links.union(remaining_links(members, sets, components(links), percent)))
 
     copies = classes.select("class", "doc_id", "copies").join(roots.withColumnRenamed("node", "class"), "class", "left")
     joined = copies.where("copies > 1 or root is not null").withColumn("root", F.coalesce("root", "class")).checkpoint()

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from cityvoice.llm import jaccard
 
@@ -60,16 +61,17 @@ def test_tree_finds_every_close_set():
         assert close <= found and len(found) < len(sets) / 2
 
 
-def test_left_buckets_yield_links_without_a_centre(spark):
+@pytest.mark.parametrize("block", [1, 1024])
+def test_left_buckets_yield_links_without_a_centre(spark, monkeypatch, block):
     """A bucket whose centre links to nobody still gives the pair behind it."""
+    monkeypatch.setattr(jaccard, "BLOCK", block)
     draw = np.random.default_rng(1)
     far, near = (draw.integers(0, 2**62, 200) for _ in range(2))
     sets = spark.createDataFrame([(1, far.tolist()), (2, near.tolist()), (3, near[:190].tolist())], "class long, shingles array<long>")
     members = spark.createDataFrame([(7, c, 1, 3) for c in (1, 2, 3)], "key long, class long, centre long, size long")
     roots = spark.createDataFrame([], "node long, root long")
-    pairs = jaccard.remaining_pairs(members, sets, roots, 80)
-    assert [tuple(r) for r in pairs.collect()] == [(2, 3)]
-    assert [tuple(r) for r in jaccard.verified(pairs, sets, 80).collect()] == [(2, 3)]
+    links = jaccard.remaining_links(members, sets, roots, 80)
+    assert [sorted(r) for r in links.collect()] == [[2, 3]]
 
 
 def test_long_chain_is_one_component(spark):
