@@ -12,9 +12,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
+from cityvoice.operators.bounded import row_count_at_most
+from cityvoice.session import shared_root
 from cityvoice.workers import ship_package
 
 SLICE_BYTES = 4 << 20
@@ -40,6 +43,18 @@ class Memory(dict):
         return value
 
 
+def broadcast_numbers(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df``, whose columns are numbers or digests, marked for broadcast if it has at most ``most`` rows.
+
+    Its rows have a fixed width, so their number bounds its size; a larger
+    table is joined by a shuffle. It is written to the checkpoint folder first,
+    so that counting it does not compute it twice.
+    """
+    shared_root(df.sparkSession)
+    fixed = df.checkpoint()
+    return F.broadcast(fixed) if row_count_at_most(fixed, most) else fixed
+
+
 def text_slices(batch: pa.RecordBatch, text_index: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch`` with at most ``limit`` bytes of text each."""
     ends = text_buffers(batch.column(text_index))[1]

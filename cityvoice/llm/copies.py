@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityvoice.operators.bounded import sized_broadcast
+from cityvoice.llm.batches import broadcast_numbers
 from cityvoice.session import shared_root
 from cityvoice.workers import ship_package
 
@@ -143,13 +143,13 @@ def find_copies(documents: DataFrame) -> DataFrame:
         F.sha2(F.encode("plain", "UTF-8"), 256).alias("text_sha256"),
     ).checkpoint()
     owners = max(1, rows.count() // ROWS_PER_OWNER + 1)
-    suspects = repeated_fingerprints(rows, owners).checkpoint()
+    suspects = repeated_fingerprints(rows, owners)
 
     # the bytes decide: grouping by the text itself
     compared = (
         text.withColumn("points", points)
         .withColumn("fingerprint", F.xxhash64("plain"))
-        .join(sized_broadcast(suspects), "fingerprint", "left_semi")
+        .join(broadcast_numbers(suspects), "fingerprint", "left_semi")
         .groupBy("plain")
         .agg(F.count(F.lit(1)).alias("group_size"), F.max(F.struct("points", F.bitwise_not("doc_id").alias("rank"))).alias("best"))
         .where("group_size > 1")
@@ -158,10 +158,9 @@ def find_copies(documents: DataFrame) -> DataFrame:
             F.bitwise_not("best.rank").alias("keep_id"),
             "group_size",
         )
-        .checkpoint()
     )
     grouped = F.col("group_size").isNotNull()
-    return rows.join(sized_broadcast(compared), "text_sha256", "left").select(
+    return rows.join(broadcast_numbers(compared, 300_000), "text_sha256", "left").select(
         "doc_id",
         F.when(grouped, F.col("keep_id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -173,4 +172,4 @@ def find_copies(documents: DataFrame) -> DataFrame:
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` without the rows that ``find_copies`` does not keep."""
     dropped = find_copies(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(sized_broadcast(dropped), "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(broadcast_numbers(dropped), "doc_id", "left_anti").select(*documents.columns)

@@ -27,9 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityvoice.llm.batches import map_columns
+from cityvoice.llm.batches import broadcast_numbers, map_columns
 from cityvoice.llm.shingles import mixed, sequence_prints
-from cityvoice.operators.bounded import sized_broadcast
 from cityvoice.session import shared_root
 from cityvoice.workers import ship_package
 
@@ -81,7 +80,7 @@ def class_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
         sets = [shingle_set(t) for t in part.column(1).to_pylist()]
         return [[set_print(s) for s in sets], [s.view(np.int64) for s in sets]]
 
-    texts = documents.select("doc_id", "text").join(sized_broadcast(classes.select("doc_id")), "doc_id", "left_semi")
+    texts = documents.select("doc_id", "text").join(broadcast_numbers(classes.select("doc_id")), "doc_id", "left_semi")
     return map_columns(texts, function, "class long, shingles array<long>").dropDuplicates(["class"])
 
 
@@ -144,7 +143,7 @@ def _link_block(percent: int):
     """Links between the components of one block, no more than it takes to join them."""
 
     def link(rows: pa.Table) -> pa.Table:
-        names, roots, queries = (np.array(rows.column(c)) for c in ("class", "root", "query"))
+        names, roots, queries = (rows.column(c).to_numpy().copy() for c in ("class", "root", "query"))
         sets = [np.asarray(s.values) for chunk in rows.column("shingles").chunks for s in chunk]
         points = np.array([np.bincount(s.view(np.uint64) >> np.uint64(64 - GROUP_BITS), minlength=1 << GROUP_BITS) for s in sets], np.int32)
         there = np.flatnonzero(~queries)
@@ -211,7 +210,7 @@ def link_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     found = joined.join(first, "root").select("class", "component_id")
     return (
         rows.withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class")))
-        .join(sized_broadcast(found), "class", "left")
+        .join(broadcast_numbers(found), "class", "left")
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
     )
 
@@ -219,4 +218,4 @@ def link_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
 def drop_near_copies(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``documents`` with the first document (by doc_id) of each component only."""
     dropped = link_documents(documents, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(sized_broadcast(dropped), "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(broadcast_numbers(dropped), "doc_id", "left_anti").select(*documents.columns)

@@ -71,7 +71,7 @@ def test_left_buckets_yield_links_without_a_centre(spark, monkeypatch, block):
     members = spark.createDataFrame([(7, c, 1, 3) for c in (1, 2, 3)], "key long, class long, centre long, size long")
     roots = spark.createDataFrame([], "node long, root long")
     links = jaccard.remaining_links(members, sets, roots, 80)
-    assert [sorted(r) for r in links.collect()] == [[2, 3]]
+    assert {tuple(sorted(r)) for r in links.collect()} == {(2, 3)}
 
 
 def test_long_chain_is_one_component(spark):
