@@ -23,7 +23,7 @@ from cityvoice.workers import ship_package
 SLICE_BYTES = 4 << 20
 
 # Entries that a worker remembers at least; it holds up to twice as many.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 class Memory(dict):
