@@ -38,11 +38,13 @@ class Node:
 
     def strings(self):
         """Text fragments of the node and its descendants, in document order."""
-        for child in self.children:
+        ahead = self.children[::-1]
+        while ahead:
+            child = ahead.pop()
             if isinstance(child, str):
                 yield child
             elif child.tag not in SKIPPED_TEXT_TAGS:
-                yield from child.strings()
+                ahead += child.children[::-1]
 
     def text(self) -> str:
         return "".join(self.strings())
@@ -53,11 +55,13 @@ class Node:
 
     def iter(self, tag=None):
         """Descendant elements in document order."""
-        for child in self.children:
+        ahead = self.children[::-1]
+        while ahead:
+            child = ahead.pop()
             if isinstance(child, Node):
                 if tag is None or child.tag == tag:
                     yield child
-                yield from child.iter(tag)
+                ahead += child.children[::-1]
 
     def first(self, tag):
         return next(self.iter(tag), None)

@@ -59,15 +59,14 @@ def dense_index(df: DataFrame, order_col: str, name: str = "index") -> DataFrame
 
     The input is checkpointed first (to the session's checkpoint folder), so
     the range partitioner's sampling pass and the numbering read it instead of
-    computing it twice. The frame is range-partitioned and sorted; each
-    partition numbers its own rows, and a table of per-partition counts (one
-    row per partition) supplies the offsets. ``order_col`` values must be
-    distinct.
+    computing it twice. The range-partitioned rows are checkpointed with their
+    partition's number, so that the local numbers and the offsets (from a table
+    with one row per partition) come from the same partitions. ``order_col``
+    values must be distinct.
     """
     shared_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
-    sorted_df = fixed.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    tagged = sorted_df.withColumn("_part", F.spark_partition_id())
+    tagged = fixed.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1
     )
@@ -78,7 +77,7 @@ def dense_index(df: DataFrame, order_col: str, name: str = "index") -> DataFrame
     )
     return (
         local.join(F.broadcast(offsets), "_part")
-        .select(*df.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int").alias(name))
+        .select(*df.columns, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("bigint").alias(name))
     )
 
 

@@ -15,6 +15,7 @@ keyword scorer can also be written as a column expression, which
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -113,17 +114,16 @@ class OnnxScorerFactory:
         return OnnxScorer(self.model_path, self.tokenizer_path, self.max_length)
 
 
-def worker_scorer(make_scorer):
-    """The scorer for ``make_scorer``, built at most once per Python worker."""
-    key = make_scorer.key() if hasattr(make_scorer, "key") else id(make_scorer)
+def worker_scorer(make_scorer, key):
+    """The scorer known by ``key``, built at most once per Python worker."""
     scorer = _SCORERS.get(key)
     if scorer is None:
         scorer = _SCORERS[key] = make_scorer()
     return scorer
 
 
-def score_batches(texts: Iterator[pd.Series], make_scorer, batch_size: int) -> Iterator[pd.Series]:
-    scorer = worker_scorer(make_scorer)
+def score_batches(texts: Iterator[pd.Series], make_scorer, key, batch_size: int) -> Iterator[pd.Series]:
+    scorer = worker_scorer(make_scorer, key)
     for series in texts:
         values = [None if v is None or v is pd.NA else v for v in series.tolist()]
         rows: list = []
@@ -147,10 +147,12 @@ def score_text(
     on batch size or partitioning.
     """
     ship_package(df.sparkSession)
+    # a factory without a key of its own gets one for this call, the same on every worker
+    key = make_scorer.key() if hasattr(make_scorer, "key") else uuid.uuid4().hex
 
     @F.pandas_udf("array<float>")
     def _score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        yield from score_batches(texts, make_scorer, batch_size)
+        yield from score_batches(texts, make_scorer, key, batch_size)
 
     return df.withColumn(out, _score(F.col(text_col)))
 

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from cityvoice.functions.parsing import fill_placeholder, parse_grouped_number
 from cityvoice.functions.literals import parse_list_literal
-from cityvoice.operators.bounded import collect_bounded, number_in_order, sized_broadcast
+from cityvoice.operators.bounded import number_in_order, sized_broadcast
 
 # Month prefixes of the wide PM2.5 sheet, January first.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -130,9 +130,7 @@ def monthly_series(pm: DataFrame, measure: str = "average") -> DataFrame:
 
 
 def _name_lengths(names: DataFrame, col: str) -> list[int]:
-    rows = collect_bounded(names.select(F.char_length(col).alias("n")).distinct())
-    if rows is None:
-        raise ValueError("too many distinct name lengths")
+    rows = names.select(F.char_length(col).alias("n")).distinct().collect()
     return sorted(r["n"] for r in rows if r["n"])
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cityvoice.operators.bounded import number_in_order
+from cityvoice.operators.bounded import BROADCAST_MAX_ROWS, number_in_order, row_count_at_most
+from cityvoice.session import shared_root
 
 # Map colours of a district's top three categories, then of every other one.
 RANK_COLORS = {1: [255, 0, 0], 2: [0, 128, 0], 3: [0, 0, 255]}
@@ -152,9 +153,13 @@ def map_points(df: DataFrame, k: int = 3) -> DataFrame:
 
     The district's top ``k`` categories get their rank colour; all other
     categories stay, in grey. The top-k table has at most ``k`` rows per
-    district and is joined on (district, category).
+    district; it is written first and broadcast if it is small, so that the
+    points stay where they are.
     """
-    top = top_categories(df, k).select("district", "category", "rank")
+    shared_root(df.sparkSession)
+    top = top_categories(df, k).select("district", "category", "rank").checkpoint()
+    if row_count_at_most(top, BROADCAST_MAX_ROWS):
+        top = F.broadcast(top)
     points = explode_categories(filter_geolocated(df)).select(
         "district",
         "ticket_id",

@@ -213,16 +213,19 @@ def _cell_span(lo: str, hi: str, cell_size: float) -> Column:
 
 
 def fit_cell_size(regions: DataFrame, cell_size: float, max_cells: int = BROADCAST_MAX_CELLS) -> float:
-    """``cell_size``, doubled until indexing every region needs at most ``max_cells`` entries.
+    """``cell_size``, doubled until the index has at most ``max_cells`` entries, or four a region.
 
+    Every region needs an entry or more whatever the cell size, so a table of
+    more regions than ``max_cells`` stops there and is joined by a shuffle.
     Counted on the region table before anything is exploded, so one huge or
     bogus bounding box cannot blow up the index.
     """
     while True:
         total = regions.agg(
-            F.sum(_cell_span("min_lon", "max_lon", cell_size) * _cell_span("min_lat", "max_lat", cell_size)).alias("n")
-        ).first()["n"]
-        if total is None or total <= max_cells:
+            F.sum(_cell_span("min_lon", "max_lon", cell_size) * _cell_span("min_lat", "max_lat", cell_size)).alias("n"),
+            F.count(F.lit(1)).alias("regions"),
+        ).first()
+        if total["n"] is None or total["n"] <= max(max_cells, 4 * total["regions"]):
             return cell_size
         cell_size *= 2
 

@@ -11,8 +11,6 @@ never gather a document set in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,17 +49,15 @@ def fit_indicator_rules(
 
 
 def predict_with_rules(
-    df: DataFrame, rules: DataFrame, label_order: Sequence[str], key: str = "ticket_id", text: str = "complaint",
+    df: DataFrame, rules: DataFrame, key: str = "ticket_id", text: str = "complaint",
     out: str = "predicted",
 ) -> DataFrame:
-    """Add ``out``: categories whose rules fire on the row's text, in ``label_order``."""
+    """Add ``out``: categories whose rules fire on the row's text, in alphabetical order."""
     words = df.select(key, F.explode(tokens(text)).alias("token"))
     fired = words.join(sized_broadcast(rules.select("token", "category")), "token").groupBy(key).agg(
         F.collect_set("category").alias("_fired")
     )
-    order = F.array(*[F.lit(x) for x in label_order]) if label_order else F.array().cast("array<string>")
-    ranked = F.filter(order, lambda c: F.array_contains(F.col("_fired"), c))
-    return df.join(fired, key, "left").withColumn(out, F.coalesce(ranked, F.array().cast("array<string>"))).drop(
+    return df.join(fired, key, "left").withColumn(out, F.coalesce(F.array_sort("_fired"), F.array().cast("array<string>"))).drop(
         "_fired"
     )
 

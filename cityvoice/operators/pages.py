@@ -30,7 +30,7 @@ SECTION_PATTERNS = {
 
 # Infobox rules: words and patterns over a row's text.
 POPULATION_WORDS = ("ทั้งหมด", "คน")
-DENSITY_PATTERN = r"(?U)ความหนาแน่น\s*([\d,\.]+)\s*คน/ตร\.กม\."
+DENSITY_PATTERN = r"(?U)ความหนาแน่น\s*([0-9,.]+)\s*คน/ตร\.กม\."
 POSTAL_PATTERN = r"(?U)รหัสไปรษณีย์\s*(\d{5})"
 GEOCODE_PATTERN = r"(?U)รหัสภูมิศาสตร์\s*(\d+)"
 ADDRESS_HEADER = "ที่อยู่"

@@ -24,14 +24,20 @@ def fit_vocabulary(df: DataFrame, col: str = "categories", bound: int = INLINE_M
     distinct = df.select(F.explode(F.col(col)).alias("category")).distinct()
     rows = collect_bounded(distinct, bound)
     if rows is None:
-        return dense_index(distinct, "category", "category_idx")
+        numbered = dense_index(distinct, "category", "category_idx")
+        return numbered.withColumn("category_idx", F.col("category_idx").cast(VOCABULARY["category_idx"].dataType))
     names = sorted((r["category"] for r in rows), key=lambda s: s.encode("utf-8"))
     return df.sparkSession.createDataFrame(list(zip(names, range(len(names)))), VOCABULARY)
 
 
-def vocabulary_labels(vocabulary: DataFrame, bound: int = INLINE_MAX_ENTRIES) -> list[str] | None:
-    """Category names in index order, when the vocabulary has at most ``bound`` entries."""
-    rows = collect_bounded(vocabulary.select("category", "category_idx"), bound)
+def vocabulary_labels(vocabulary: DataFrame, bound: int | None = None) -> list[str] | None:
+    """Category names in index order; with ``bound``, None if there are more entries.
+
+    A scorer returns one number per label for every row, so the list of labels
+    is no larger than what each task already holds.
+    """
+    entries = vocabulary.select("category", "category_idx")
+    rows = entries.collect() if bound is None else collect_bounded(entries, bound)
     if rows is None:
         return None
     return [r["category"] for r in sorted(rows, key=lambda r: r["category_idx"])]

@@ -24,10 +24,7 @@ from cityvoice.sources.store import append_unique, read_store
 
 
 def labels_of(vocabulary: DataFrame) -> list[str]:
-    labels = vocabulary_labels(vocabulary)
-    if labels is None:
-        raise ValueError("vocabulary too large to travel with the scorer")
-    return labels
+    return vocabulary_labels(vocabulary)
 
 
 def score_complaint_text(spark: SparkSession, source_dir: str, make_scorer=None) -> DataFrame:

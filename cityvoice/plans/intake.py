@@ -18,7 +18,7 @@ from cityvoice.functions.parsing import parse_coords
 from cityvoice.operators import geo
 from cityvoice.plans.tables import read_export, read_inbox, read_table
 from cityvoice.session import new_run_dir
-from cityvoice.sources.store import append_unique, read_store
+from cityvoice.sources.store import append_unique, path_exists, read_store
 
 
 def regions_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,11 +112,16 @@ def run_tag_batch(
 
     The batch is archived first, in its own ``batch=`` folder, and everything
     after reads the archived copy, so the batch is fixed even if the inbox
-    changes meanwhile. Located rows are appended to the classification queue
+    changes meanwhile. Inbox rows that an earlier batch archived are left out.
+    Located rows are appended to the classification queue
     only for tickets it does not hold; unlocated rows likewise to their table.
     """
     batch_dir = f"{archive_path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
-    inbox.write.mode("overwrite").parquet(batch_dir)
+    if not path_exists(spark, f"{batch_dir}/_SUCCESS"):  # else an earlier try of this batch got this far
+        if path_exists(spark, archive_path):
+            taken = spark.read.schema(inbox.schema).parquet(f"{archive_path.rstrip('/')}/batch=*")
+            inbox = inbox.join(taken.select("ticket_id", "arrived_at").distinct(), ["ticket_id", "arrived_at"], "left_anti").select(*inbox.columns)
+        inbox.write.mode("overwrite").parquet(batch_dir)
     drained = spark.read.schema(inbox.schema).parquet(batch_dir)
     untagged = one_per_ticket(drained).select(*schemas.UNTAGGED.names)
     tagged = geo.tag_regions(untagged, regions, index=geo.build_region_index(regions))
@@ -126,7 +131,7 @@ def run_tag_batch(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("district").isNotNull()).alias("located"),
     )
-    tagged_dir = f"{batch_dir}_tagged"
+    tagged_dir = f"{queue_path.rstrip('/')}_tagged/{batch_dir.rsplit('=', 1)[-1]}"
     tagged.write.mode("overwrite").parquet(tagged_dir)
     counts = obs.get
     stored = spark.read.schema(schemas.UNPREDICTED).parquet(tagged_dir)

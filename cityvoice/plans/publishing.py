@@ -18,6 +18,9 @@ from cityvoice.sources.files import read_written_csv, write_csv
 
 REFERENCE_TABLES = ["district_ref", "subdistrict_ref", "pm_stations", "traffic_lights", "district_sheet"]
 
+# Text columns of the curated table; none of them holds NULL.
+CURATED_TEXT = frozenset(["ticket_id", "complaint", "image", "image_after", "district", "subdistrict"])
+
 FEED_SCHEMA = T.StructType(
     [
         T.StructField("object_key", T.StringType()),
@@ -79,7 +82,10 @@ def export_curated_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """The curated table written as CSV (arrays as JSON text) and read back."""
     out = new_run_dir(spark, "curated_csv")
     write_csv(curated.clean_complaints(spark, source_dir), out)
-    return read_written_csv(spark, out, CSV_EXPORT_SCHEMA)
+    back = read_written_csv(spark, out, CSV_EXPORT_SCHEMA)
+    # curated text is never NULL, so what reads back as NULL was the text that stands for it
+    text = [f.name for f in CSV_EXPORT_SCHEMA if isinstance(f.dataType, T.StringType) and f.name in CURATED_TEXT]
+    return back.withColumns({c: F.coalesce(c, F.lit("\\N")) for c in text})
 
 
 def write_by_district(
@@ -112,7 +118,9 @@ def write_curated_by_district(spark: SparkSession, source_dir: str) -> DataFrame
     """Curated rows published in a district layout and read back."""
     out = new_run_dir(spark, "curated_by_district")
     write_by_district(curated.clean_complaints(spark, source_dir), out)
-    return spark.read.schema(schemas.CURATED).parquet(out).select(*schemas.CURATED_COLUMNS)
+    # an empty text as a folder name reads back as NULL; the column never holds NULL
+    back = spark.read.schema(schemas.CURATED).parquet(out).withColumn("district", F.coalesce("district", F.lit("")))
+    return back.select(*schemas.CURATED_COLUMNS)
 
 
 def sample_complaints(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cityvoice.operators import model
 from cityvoice.operators.curation import clean_complaints, export_vocabulary, latest_per_key
-from cityvoice.operators.vocabulary import vocabulary_labels
 from cityvoice.plans.tables import read_export
 from cityvoice.session import new_run_dir
 
@@ -41,8 +40,7 @@ def fit_and_evaluate(spark: SparkSession, raw: DataFrame, out: str) -> tuple[Dat
     rules = model.fit_indicator_rules(train)
     rules.write.mode("overwrite").parquet(f"{out}/model")
     saved = spark.read.parquet(f"{out}/model")
-    labels = vocabulary_labels(export_vocabulary(raw)) or []
-    predicted = model.predict_with_rules(evaluation, saved, labels).select("ticket_id", "categories", "predicted")
+    predicted = model.predict_with_rules(evaluation, saved).select("ticket_id", "categories", "predicted")
     predicted.write.mode("overwrite").parquet(f"{out}/predictions")
     result = spark.read.parquet(f"{out}/predictions")
 

@@ -8,12 +8,19 @@ a literal partition filter, so only its folder is scanned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SNAPSHOT_COL = "snapshot_ts"
-SNAPSHOT_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def snapshot_key(time: Column) -> Column:
+    """The wall-clock time as ``20240310T023000.000000``, whatever the session's time zone."""
+    text = F.concat(time.cast("timestamp_ntz").cast("string"), F.lit("."))
+    parts = F.split(F.regexp_replace(F.regexp_replace(text, "[-:]", ""), " ", "T"), r"\.")
+    return F.concat(parts[0], F.lit("."), F.rpad(parts[1], 6, "0"))
 
 
 def feed_stats(payloads: DataFrame, key: str = "object_key", payload: str = "payload") -> DataFrame:
@@ -24,7 +31,10 @@ def feed_stats(payloads: DataFrame, key: str = "object_key", payload: str = "pay
     the payload is an object whose ``features`` member is an array.
     """
     p = F.col(payload)
-    is_object = F.json_object_keys(p).isNotNull()
+    # the keys of a leading object are found even if more text follows; wrapped in two ways, only whole values parse
+    whole = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT_JSON).isNotNull()
+    alone = F.from_json(F.concat(F.lit('{"p":'), p, F.lit("}")), "map<string,string>", STRICT_JSON).isNotNull()
+    is_object = F.coalesce(F.json_object_keys(p).isNotNull() & whole & alone, F.lit(False))
     features = F.json_array_length(F.get_json_object(p, "$.features"))
     features_is_array = F.get_json_object(p, "$.features").startswith("[")
     return payloads.select(
@@ -37,7 +47,7 @@ def feed_stats(payloads: DataFrame, key: str = "object_key", payload: str = "pay
 
 def write_snapshot(df: DataFrame, root: str, ts_col: str = "fetched_at") -> None:
     """Write rows as snapshots partitioned by fetch time, replacing only those snapshots."""
-    keyed = df.withColumn(SNAPSHOT_COL, F.date_format(F.col(ts_col), SNAPSHOT_FORMAT))
+    keyed = df.withColumn(SNAPSHOT_COL, snapshot_key(F.col(ts_col)))
     (
         keyed.repartition(SNAPSHOT_COL)
         .write.mode("overwrite")

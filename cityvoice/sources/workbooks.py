@@ -19,7 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityvoice.operators.bounded import collect_bounded
 from cityvoice.workers import ship_package
 
 _NS = {
@@ -119,17 +118,17 @@ def read_workbook_files(spark, glob: str) -> DataFrame:
 def union_periods(rows: DataFrame, drop: Sequence[str] = ("No",)) -> DataFrame:
     """Union workbook rows by column name; a column a workbook lacks is NULL there.
 
-    Column names are few; they are collected (bounded) and ordered as they
+    Column names are few; they are collected and ordered as they
     first appear: by the first workbook (in file-name order) that has them,
     then by their position in its header.
     """
     names = rows.select("file_name", F.inline("cells")).groupBy("name").agg(
         F.min(F.struct("file_name", "col")).alias("first")
     )
-    found = collect_bounded(names)
-    if found is None:
-        raise ValueError("too many distinct workbook columns")
-    firsts = sorted(found, key=lambda r: (r["first"]["file_name"], r["first"]["col"], r["name"]))
+    firsts = sorted(names.collect(), key=lambda r: (r["first"]["file_name"], r["first"]["col"], r["name"]))
     ordered = [r["name"] for r in firsts if r["name"] not in drop]
-    as_map = F.map_from_entries(F.transform("cells", lambda c: F.struct(c["name"], c["value"])))
-    return rows.select("file_name", "row_no", *[F.element_at(as_map, F.lit(n)).alias(n) for n in ordered])
+
+    def value(name: str):  # the first cell under a repeated header
+        return F.get(F.filter("cells", lambda c: c["name"] == name), F.lit(0))["value"].alias(name)
+
+    return rows.select("file_name", "row_no", *map(value, ordered))

@@ -12,7 +12,7 @@ def test_rules_fire_on_indicator_tokens(spark):
     got = {(r["token"], r["category"]) for r in rules.collect()}
     assert ("pothole", "road") in got and ("dark", "light") in got and ("street", "light") in got
     test = spark.createDataFrame([("a", "a pothole in the dark"), ("b", "nothing")], "ticket_id string, complaint string")
-    pred = {r["ticket_id"]: r["predicted"] for r in model.predict_with_rules(test, rules, ["light", "road"]).collect()}
+    pred = {r["ticket_id"]: r["predicted"] for r in model.predict_with_rules(test, rules).collect()}
     assert pred == {"a": ["light", "road"], "b": []}
 
 

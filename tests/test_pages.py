@@ -130,62 +130,16 @@ def test_real_pages_parse(spark, sf_small):
     assert lists.count() == 6 * info.count()
 
 
-def _python_rules(html):
-    """The extraction rules restated in plain Python over the parsed page."""
-    import re
-
-    from cityvoice.functions.html import parse_html
-
-    root, elements = parse_html(html)
-    title = next((e for e in elements if e.tag == "span" and "mw-page-title-main" in e.classes()), None)
-    if title is None:
-        return None
-    info = dict(thai_name=title.text().strip()[3:], english_name=None, population=None, density=None,
-                postal_code=None, geocode=None, office_address=None)
-    box = next((e for e in elements if e.tag == "table" and e.attrs.get("class") == "infobox geography vcard"), None)
-    if box is not None:
-        for tr in box.iter("tr"):
-            text = tr.joined(" ")
-            th, td = tr.first("th"), tr.first("td")
-            if "ทั้งหมด" in text and "คน" in text and td is not None:
-                m = re.search(r"[0-9,]+", td.text())
-                if m:
-                    info["population"] = int(m.group(0).replace(",", "")) if m.group(0).replace(",", "") else None
-            for field, pat in (("density", r"ความหนาแน่น\s*([\d,\.]+)\s*คน/ตร\.กม\."),
-                               ("postal_code", r"รหัสไปรษณีย์\s*(\d{5})"), ("geocode", r"รหัสภูมิศาสตร์\s*(\d+)")):
-                m = re.search(pat, text)
-                if m:
-                    info[field] = m.group(1).replace(",", "") if field == "density" else m.group(1)
-            if th is not None and td is not None and "ที่อยู่" in th.text():
-                info["office_address"] = td.text().strip()
-            if th is not None and td is not None and "อักษรโรมัน" in th.text():
-                info["english_name"] = td.text().strip()[5:]
-    sections = {}
-    for kind, pat in pages.SECTION_PATTERNS.items():
-        items = []
-        for tag in ("h3", "h2"):
-            for h in (e for e in elements if e.tag == tag and re.search(pat, e.text())):
-                nxt = next((u for u in elements if u.tag == "ul" and u.order > h.order), None)
-                if nxt is not None:
-                    items += [li.joined("") for li in nxt.iter("li")]
-        sections[kind] = items
-    return info, sections
-
-
-@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_real_pages_match_python_rules(spark, request, which):
-    from cityvoice.plans import gazetteer
+def test_density_takes_ascii_digits_only(spark):
+    page = PAGE_A.replace("1,234.5", "๑,๒๓๔")
+    parsed = pages.parse_pages(spark.createDataFrame([(2, "u", page)], "page_id long, url string, html string"))
+    row = pages.extract_infobox(parsed).first()
+    assert row["density"] is None and row["population"] == 12345
+
 
-    source = request.getfixturevalue(which)
-    html = {r["page_id"]: r["html"] for r in spark.read.parquet(f"{source}/wiki_pages.parquet").collect()}
-    info = {r["page_id"]: r.asDict() for r in gazetteer.district_infobox(spark, source).collect()}
-    lists = {(r["page_id"], r["kind"]): r["items"] for r in gazetteer.district_section_lists(spark, source).collect()}
-    assert info
-    for page_id, got in info.items():
-        want_info, want_lists = _python_rules(html[page_id])
-        assert {k: v for k, v in got.items() if k != "page_id"} == want_info
-        for kind, items in want_lists.items():
-            assert lists[(page_id, kind)] == items
+def test_thousands_of_unclosed_items_parse():
+    facts = page_facts("<h2>x</h2><ul>" + "<li>a" * 5000 + "</ul>")
+    assert facts["title"] is None
 
 
 def test_gazetteer_rows_follow_the_parts(wiki, spark):

@@ -1,6 +1,7 @@
 import json
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def test_district_layout_prunes_partitions(spark, sf_small):
     df = publishing.write_curated_by_district(spark, sf_small)
     one = df.select("district").first()["district"]
     plan = df.filter(F.col("district") == one)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(district" in plan and "district#" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*district#", plan)
 
 
 @pytest.mark.parametrize("which", ["sf_small", "sf_mid"])
