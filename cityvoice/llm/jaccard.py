@@ -202,7 +202,10 @@ def link_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     pairs = members.where("class != centre").select(F.col("centre").alias("a"), F.col("class").alias("b")).distinct()
     links = verified(pairs, sets, percent).checkpoint()
-    roots = components(links.union(remaining_links(members, sets, components(links), percent)))
+    roots = components(links)
+    more = remaining_links(members, sets, roots, percent).checkpoint()
+    if not more.isEmpty():
+        roots = components(roots.toDF("a", "b").union(more))
 
     copies = classes.select("class", "doc_id", "copies").join(roots.withColumnRenamed("node", "class"), "class", "left")
     joined = copies.where("copies > 1 or root is not null").withColumn("root", F.coalesce("root", "class")).checkpoint()

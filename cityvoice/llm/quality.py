@@ -62,7 +62,9 @@ class QualityModel:
 
 def log_count_ratios(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """Log ratio of each place's share among good and among bad texts, with one added to each count."""
-    counts = [1.0 + np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side] or [np.zeros(0, int)]), minlength=PLACES) for side in (1, 0)]
+    counts = np.ones((2, PLACES))
+    for row, side in zip(rows, good):
+        counts[1 - side][row] += 1
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
