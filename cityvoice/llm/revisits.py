@@ -54,15 +54,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     id, payload and headers, updated by its own headers except those that
     describe the content. Of full responses at the same time the largest
     capture_id counts, and "earlier" means strictly before. Captures without an
-    address or time are never matched.
+    address or time are never matched. Rows that repeat a capture_id are one
+    capture.
     """
     rows = captures.select(
-        "capture_id", "url", "captured_at", "status", "headers", "payload",
+        "capture_id", "url", "captured_at", "status", "headers",
         canonical_url(F.col("url")).alias("page"), F.date_trunc("hour", "captured_at").alias("hour"),
-    )
+    ).dropDuplicates(["capture_id"])
     full = F.col("status") == 200
     placed = F.col("page").isNotNull() & F.col("captured_at").isNotNull()
-    # the join needs no content: ids first, then one join for payload and headers
     keys = rows.where(placed & F.col("status").isin(200, 304)).select("capture_id", "page", "hour", "captured_at", "status")
     stored = F.when(full, F.struct("captured_at", "capture_id"))
     last = keys.groupBy("page", "hour").agg(F.max(stored).alias("last"))
@@ -76,9 +76,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .select("capture_id", F.coalesce("near", "carried")["capture_id"].alias("source_id"))
         .where("source_id is not null")
     )
-    sources = rows.where(full & placed).select(
-        F.col("capture_id").alias("source_id"), F.col("headers").alias("source_headers"), F.col("payload").alias("source_payload")
-    )
+    sources = rows.where(full & placed).select(F.col("capture_id").alias("source_id"), F.col("headers").alias("source_headers"))
     matches = found.join(sources, "source_id")
     tag, source_tag = _header("headers", "etag"), _header("source_headers", "etag")
     date, source_date = _header("headers", "last-modified"), _header("source_headers", "last-modified")
@@ -94,14 +92,18 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     own = F.map_filter(F.coalesce("headers", F.create_map().cast("map<string,string>")), lambda name, _: ~name.isin(*FIXED_HEADERS))
     kept = F.map_filter("source_headers", lambda name, _: ~F.array_contains(F.map_keys(own), name))
     resolved = F.col("resolution") == "resolved"
+    # the content moves once, at the end: each capture asks for its own or for its source's
+    content = captures.where("payload is not null").select(F.col("capture_id").alias("content_id"), "payload").dropDuplicates(["content_id"])
     return (
         rows.join(matches, "capture_id", "left")
         .withColumn("resolution", resolution)
+        .withColumn("content_id", F.when(resolved, F.col("source_id")).otherwise(F.col("capture_id")))
+        .join(content, "content_id", "left")
         .select(
             "capture_id", "url", "captured_at", "status",
             F.when(resolved, F.col("source_id")).alias("source_id"),
             "resolution",
             F.when(resolved, F.map_concat(kept, own)).otherwise(F.col("headers")).alias("headers"),
-            F.when(resolved, F.col("source_payload")).otherwise(F.col("payload")).alias("payload"),
+            "payload",
         )
     )
