@@ -133,3 +133,16 @@ def null_profile(df: DataFrame) -> DataFrame:
         for i, name in enumerate(df.columns)
     ]
     return counts.select(F.inline(F.array(*entries)))
+
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """Data dictionary of ``df``: per column its position, name, type, description and attribute type.
+
+    The last two come from the column's metadata and are NULL where it has none. No row is read.
+    """
+    rows = [
+        (i, f.name, f.dataType.simpleString(), f.metadata.get("description"), f.metadata.get("attribute_type"))
+        for i, f in enumerate(df.schema.fields, 1)
+    ]
+    schema = "position int, column_name string, data_type string, description string, attribute_type string"
+    return df.sparkSession.createDataFrame(rows, schema)

@@ -8,8 +8,11 @@ vocabulary is a small distinct over category names.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cityvoice import schemas
 from cityvoice.operators.cleaning import (
@@ -102,6 +105,19 @@ def store_rows(raw: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame
     return latest_per_key(clean_complaints(raw, vocabulary))
 
 
+def store_view(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the rows that the complaint store holds for an export.
+
+    The rows are those of ``store_rows``, but only ``columns`` are shuffled and
+    no vocabulary is fitted: category numbers are not offered. Of rows tied on
+    the greatest timestamp of a ticket any one counts.
+    """
+    required = T.StructType([f for f in schemas.CURATED.fields if f.name != "categories_idx"])
+    rows = resolved_categorised(raw).filter(complete_rows(required))
+    wanted = ["ticket_id", "timestamp", *[c for c in columns if c not in ("ticket_id", "timestamp")]]
+    return latest_per_key(rows.select(*wanted)).select(*columns)
+
+
 # Reference SQL (DuckDB dialect) for the steps above, over a view named
 # ``complaint_export``. Each constant is a WITH-chain that queries extend.
 PARSED_EXPORT_SQL = r"""

@@ -193,3 +193,27 @@ def map_center(points: DataFrame, by: Sequence[str] = ("district",)) -> DataFram
         F.avg("latitude").alias("center_latitude"),
         F.avg("longitude").alias("center_longitude"),
     )
+
+
+def monthly_trends(df: DataFrame) -> DataFrame:
+    """Complaints per district, category and month, with those of one and of twelve months earlier.
+
+    A label repeated inside one row counts once, and months without complaints
+    count 0. The window over a district and category holds one row per month.
+    """
+    month = F.trunc(F.col("timestamp").cast("date"), "month").alias("month")
+    rows = df.select("district", month, F.explode(F.array_distinct("categories")).alias("category"))
+    counts = rows.groupBy("district", "category", "month").agg(F.count(F.lit(1)).alias("complaints"))
+    by_month = Window.partitionBy("district", "category").orderBy(F.year("month") * 12 + F.month("month"))
+
+    def earlier(months: int) -> Column:
+        return F.coalesce(F.sum("complaints").over(by_month.rangeBetween(-months, -months)), F.lit(0))
+
+    return counts.select(
+        "district",
+        "category",
+        "month",
+        "complaints",
+        earlier(1).alias("previous_month"),
+        earlier(12).alias("year_before"),
+    )

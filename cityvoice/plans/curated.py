@@ -94,6 +94,15 @@ def clean_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_curated(spark, report.curated_path)
 
 
+def describe_curated_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data dictionary of the saved curated table, from what was saved with it."""
+    out = new_run_dir(spark, "described_complaints")
+    report = run_clean_complaints(
+        spark, table_path(source_dir, "complaint_export"), f"{out}/curated", f"{out}/vocabulary"
+    )
+    return cleaning.describe_columns(spark.read.parquet(report.curated_path))
+
+
 def parse_export_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed view of every export row."""
     return curation.parse_export(read_export(spark, source_dir))

@@ -13,14 +13,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityvoice.operators import explore
-from cityvoice.operators.curation import STORE_SQL, store_rows
+from cityvoice import schemas
+from cityvoice.operators import explore, offices
+from cityvoice.operators.curation import STORE_SQL, store_rows, store_view
+from cityvoice.plans.curated import clean_complaints, run_store_curated
 from cityvoice.plans.tables import read_export
+from cityvoice.session import new_run_dir
+from cityvoice.sources.store import read_store
 
 
-def complaint_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows the complaint store holds for the folder's export."""
-    return store_rows(read_export(spark, source_dir))
+# Columns that queries on geolocated categories need.
+PLACED = ("district", "categories", "latitude", "longitude")
+
+
+def complaint_store(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Rows the complaint store holds for the folder's export; with ``columns``, only those are computed."""
+    raw = read_export(spark, source_dir)
+    return store_view(raw, columns) if columns else store_rows(raw)
+
+
+def save_store(spark: SparkSession, source_dir: str) -> str:
+    """Write the complaint store of the folder's export to a new folder and return its path."""
+    path = new_run_dir(spark, "complaint_store")
+    run_store_curated(spark, clean_complaints(spark, source_dir), path)
+    return path
 
 
 def default_area(store: DataFrame) -> DataFrame:
@@ -37,40 +53,40 @@ def default_area(store: DataFrame) -> DataFrame:
 
 def list_districts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sorted districts that have stored complaints."""
-    return explore.list_districts(complaint_store(spark, source_dir))
+    return explore.list_districts(complaint_store(spark, source_dir, "district"))
 
 
 def list_subdistricts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sorted subdistricts of each district."""
-    return explore.list_subdistricts(complaint_store(spark, source_dir))
+    return explore.list_subdistricts(complaint_store(spark, source_dir, "district", "subdistrict"))
 
 
 def list_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sorted categories present in the store."""
-    return explore.list_categories(complaint_store(spark, source_dir))
+    return explore.list_categories(complaint_store(spark, source_dir, "categories"))
 
 
 def category_counts_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Occurrences of each category per district, largest first."""
-    counts = explore.category_counts(complaint_store(spark, source_dir))
+    counts = explore.category_counts(complaint_store(spark, source_dir, "district", "categories"))
     return counts.select("district", "category", "occurrences", "position")
 
 
 def top_categories_by_district(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The three most frequent categories per district among geolocated complaints."""
-    return explore.top_categories(complaint_store(spark, source_dir), k)
+    return explore.top_categories(complaint_store(spark, source_dir, *PLACED), k)
 
 
 def top_categories_overall(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The three most frequent categories over the whole city."""
-    return explore.top_categories(complaint_store(spark, source_dir), k, by=())
+    return explore.top_categories(complaint_store(spark, source_dir, *PLACED), k, by=())
 
 
 def count_district_category(
     spark: SparkSession, source_dir: str, district: str | None = None, category: str = "ถนน"
 ) -> DataFrame:
     """Complaints in one district that carry one category (default: road)."""
-    store = complaint_store(spark, source_dir)
+    store = complaint_store(spark, source_dir, "district", "subdistrict", "categories")
     if district is not None:
         return explore.count_matching(store, district, category)
     area = default_area(store).select("district")
@@ -122,7 +138,18 @@ def map_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def map_center(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where to centre each district's map."""
-    return explore.map_center(map_points(spark, source_dir))
+    store = complaint_store(spark, source_dir, *PLACED)
+    return explore.map_center(explore.explode_categories(explore.filter_geolocated(store)))
+
+
+def monthly_complaint_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly complaints per district and category, next to the month and the year before, from the saved store."""
+    return explore.monthly_trends(read_store(spark, save_store(spark, source_dir), schemas.CURATED))
+
+
+def office_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Workload, speed and ratings of each responsible office, over the whole export."""
+    return offices.office_performance(read_export(spark, source_dir))
 
 
 # Reference SQL (DuckDB dialect) over a view named ``complaint_export``.
@@ -209,3 +236,17 @@ SELECT district, CAST(count(*) AS BIGINT) AS point_count, avg(latitude) AS cente
 FROM (SELECT district, latitude, longitude, unnest(categories) AS category FROM store
       WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 GROUP BY district"""
+
+
+MONTHLY_COMPLAINT_TRENDS_SQL = STORE_SQL + r""",
+monthly AS (
+  SELECT district, category, CAST(date_trunc('month', "timestamp") AS DATE) AS month,
+         CAST(count(*) AS BIGINT) AS complaints
+  FROM (SELECT district, "timestamp", unnest(list_distinct(categories)) AS category FROM store)
+  GROUP BY ALL
+)
+SELECT m.district, m.category, m.month, m.complaints,
+       coalesce(p.complaints, 0) AS previous_month, coalesce(y.complaints, 0) AS year_before
+FROM monthly m
+LEFT JOIN monthly p ON p.district = m.district AND p.category = m.category AND p.month = m.month - INTERVAL 1 MONTH
+LEFT JOIN monthly y ON y.district = m.district AND y.category = m.category AND y.month = m.month - INTERVAL 12 MONTH"""

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cityvoice import schemas
 from cityvoice.operators import sampling
-from cityvoice.operators.curation import store_rows
+from cityvoice.operators.curation import store_view
 from cityvoice.operators.explore import explode_categories
 from cityvoice.plans import curated
 from cityvoice.plans.tables import read_export, read_table
@@ -138,7 +138,7 @@ def approx_distinct_tickets_by_district(spark: SparkSession, source_dir: str) ->
 
 def approx_top_categories_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate top three categories per district from bounded-size sketches."""
-    store = store_rows(read_export(spark, source_dir)).select("district", "categories")
+    store = store_view(read_export(spark, source_dir), ["district", "categories"])
     return sampling.approx_top_k_by(explode_categories(store), "district", "category", 3)
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cityvoice.operators import dimensions as dims
 from cityvoice.operators import explore
 from cityvoice.operators.curation import STORE_SQL
-from cityvoice.plans.dashboard import complaint_store
+from cityvoice.plans.dashboard import PLACED, complaint_store
 from cityvoice.plans.tables import read_table
 
 
 def district_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stored complaint with its district's English name, codes and address."""
-    store = complaint_store(spark, source_dir).select("ticket_id", "district")
+    store = complaint_store(spark, source_dir, "ticket_id", "district")
     return dims.lookup_district(store, read_table(spark, source_dir, "district_ref")).select(
         "ticket_id",
         "district",
@@ -27,7 +27,7 @@ def district_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subdistrict_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stored complaint with its subdistrict's English name, area, population, density."""
-    store = complaint_store(spark, source_dir).select("ticket_id", "district", "subdistrict")
+    store = complaint_store(spark, source_dir, "ticket_id", "district", "subdistrict")
     return dims.lookup_subdistrict(store, read_table(spark, source_dir, "subdistrict_ref")).select(
         "ticket_id", "district", "subdistrict", "subdistrict_english_name", "area", "population", "density"
     )
@@ -66,7 +66,7 @@ def district_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     Every measure is aggregated to one row per district before the joins, so
     the joins only ever see dimension-sized inputs.
     """
-    store = complaint_store(spark, source_dir)
+    store = complaint_store(spark, source_dir, *PLACED)
     dref = read_table(spark, source_dir, "district_ref")
     complaints = store.groupBy("district").agg(F.count(F.lit(1)).alias("complaint_count"))
     top = explore.top_categories(store, 1).select("district", F.col("category").alias("top_category"))

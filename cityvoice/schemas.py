@@ -35,8 +35,8 @@ RAW_EXPORT = T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_E
 FINISHED_STATE = "เสร็จสิ้น"
 
 
-def _fields(spec, nullable):
-    return [T.StructField(name, dtype, nullable.get(name, True)) for name, dtype in spec]
+def _fields(spec, nullable, notes=None):
+    return [T.StructField(name, dtype, nullable.get(name, True), (notes or {}).get(name)) for name, dtype in spec]
 
 
 _BASE = [
@@ -56,8 +56,23 @@ _LABELS = [
 
 CURATED_COLUMNS = [n for n, _ in _BASE + _AREA + _LABELS]
 
+# What the curated table says about its columns; saved with the table as column metadata.
+CURATED_NOTES = {
+    "ticket_id": {"description": "Ticket ID"},
+    "complaint": {"description": "Complaint text"},
+    "timestamp": {"description": "Timestamp of complaint"},
+    "image": {"description": "Image URL"},
+    "image_after": {"description": "Image URL after processing"},
+    "latitude": {"description": "Latitude"},
+    "longitude": {"description": "Longitude"},
+    "district": {"description": "District", "attribute_type": "nominal"},
+    "subdistrict": {"description": "Subdistrict", "attribute_type": "nominal"},
+    "categories": {"description": "Categories"},
+    "categories_idx": {"description": "Categories indices"},
+}
+
 # Curated table: every column required (the cleaning job drops incomplete rows).
-CURATED = T.StructType(_fields(_BASE + _AREA + _LABELS, {n: False for n in CURATED_COLUMNS}))
+CURATED = T.StructType(_fields(_BASE + _AREA + _LABELS, {n: False for n in CURATED_COLUMNS}, CURATED_NOTES))
 
 # Store as fed by new submissions: the after-photo is still optional there.
 STORED = T.StructType(

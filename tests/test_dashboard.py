@@ -1,6 +1,8 @@
 import pytest
 
-from cityvoice.plans import dashboard
+from cityvoice import schemas
+from cityvoice.operators import offices
+from cityvoice.plans import curated, dashboard
 from oracle import assert_matches
 
 CASES = [
@@ -15,6 +17,8 @@ CASES = [
     (dashboard.complaint_preview, dashboard.COMPLAINT_PREVIEW_SQL),
     (dashboard.map_points, dashboard.MAP_POINTS_SQL),
     (dashboard.map_center, dashboard.MAP_CENTER_SQL),
+    (dashboard.monthly_complaint_trends, dashboard.MONTHLY_COMPLAINT_TRENDS_SQL),
+    (dashboard.office_performance, offices.OFFICE_PERFORMANCE_SQL),
 ]
 
 
@@ -23,3 +27,28 @@ CASES = [
 def test_dashboard_matches_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     assert_matches(job(spark, source), sql, source)
+
+
+@pytest.mark.parametrize(
+    "job", [dashboard.list_districts, dashboard.map_center, dashboard.top_categories_by_district], ids=lambda j: j.__name__
+)
+def test_small_answers_read_no_texts(spark, sf_small, job):
+    store = dashboard.complaint_store(spark, sf_small, *dashboard.PLACED)
+    assert store.columns == list(dashboard.PLACED)
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "max(" in line]
+    assert not any("complaint" in line.replace("complaint_export", "") or "image" in line for line in shuffled)
+
+
+def test_median_of_each_group(spark):
+    rows = [("a", v) for v in (1, 5, 5, 250)] + [(None, v) for v in (7, 900, 901)] + [("b", 3)]
+    found = offices.grouped_median(spark.createDataFrame(rows, "k string, v long"), "k", "v", 100)
+    assert {r["k"]: r["median"] for r in found.collect()} == {"a": 5, None: 900, "b": 3}
+
+
+def test_saved_table_describes_its_columns(spark, sf_small):
+    rows = curated.describe_curated_table(spark, sf_small).collect()
+    assert [r["column_name"] for r in rows] == schemas.CURATED_COLUMNS
+    assert [r["position"] for r in rows] == list(range(1, 12))
+    assert rows[2]["data_type"] == "timestamp_ntz" and rows[2]["description"] == "Timestamp of complaint"
+    assert {r["column_name"] for r in rows if r["attribute_type"] == "nominal"} == {"district", "subdistrict"}
