@@ -15,12 +15,14 @@ keyword scorer can also be written as a column expression, which
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,18 +77,23 @@ def keyword_scorer(labels: Sequence[str]) -> KeywordScorerFactory:
 class OnnxScorer:
     """A sequence-classification model exported to ONNX, with its tokenizer.
 
-    Texts are tokenised with padding and truncation to ``max_length`` and the
-    model's logits are returned as they are.
+    Both are given as a path or as the file's bytes. Texts are padded and cut as
+    the tokenizer file says; where it says nothing, they are cut at
+    ``max_length`` tokens. The model's logits are returned as they are.
     """
 
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 256):
+    def __init__(self, model: str | bytes, tokenizer: str | bytes, max_length: int = 256):
         import onnxruntime as ort
         from tokenizers import Tokenizer
 
-        self.session = ort.InferenceSession(model_path, providers=ort.get_available_providers())
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.enable_truncation(max_length)
-        self.tokenizer.enable_padding()
+        options = ort.SessionOptions()
+        options.intra_op_num_threads = 1  # each Spark task has one core
+        self.session = ort.InferenceSession(model, options, providers=ort.get_available_providers())
+        self.tokenizer = Tokenizer.from_buffer(tokenizer) if isinstance(tokenizer, bytes) else Tokenizer.from_file(tokenizer)
+        if self.tokenizer.truncation is None:
+            self.tokenizer.enable_truncation(max_length)
+        if self.tokenizer.padding is None:
+            self.tokenizer.enable_padding()
         self.inputs = {i.name for i in self.session.get_inputs()}
 
     def __call__(self, texts: list[str]) -> np.ndarray:
@@ -114,6 +121,32 @@ class OnnxScorerFactory:
         return OnnxScorer(self.model_path, self.tokenizer_path, self.max_length)
 
 
+@dataclass(frozen=True)
+class SavedModelFactory:
+    """An ONNX model whose two files reach the workers as a broadcast, so that they share no folder."""
+
+    files: Broadcast
+    digest: str
+
+    def key(self):
+        return ("saved", self.digest)
+
+    def __call__(self) -> OnnxScorer:
+        return OnnxScorer(self.files.value["model.onnx"], self.files.value["tokenizer.json"])
+
+
+def saved_model_scorer(files: DataFrame) -> SavedModelFactory:
+    """Scorer of a model saved as a table with one row (file_name, content) per file.
+
+    The files ``model.onnx`` and ``tokenizer.json`` are read; every worker has
+    to hold them whole anyway.
+    """
+    rows = files.where(F.col("file_name").isin("model.onnx", "tokenizer.json")).select("file_name", "content").collect()
+    contents = {r["file_name"]: bytes(r["content"]) for r in rows}
+    digest = hashlib.sha256(b"".join(contents[name] for name in sorted(contents))).hexdigest()
+    return SavedModelFactory(files.sparkSession.sparkContext.broadcast(contents), digest)
+
+
 def worker_scorer(make_scorer, key):
     """The scorer known by ``key``, built at most once per Python worker."""
     scorer = _SCORERS.get(key)

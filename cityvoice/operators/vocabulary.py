@@ -30,6 +30,19 @@ def fit_vocabulary(df: DataFrame, col: str = "categories", bound: int = INLINE_M
     return df.sparkSession.createDataFrame(list(zip(names, range(len(names)))), VOCABULARY)
 
 
+def new_entries(vocabulary: DataFrame, df: DataFrame, col: str = "categories") -> DataFrame:
+    """Entries for the elements of ``col`` that ``vocabulary`` lacks.
+
+    They get the numbers after its last one, in alphabetical order, so that
+    what was encoded before stays readable.
+    """
+    found = df.select(F.explode(F.col(col)).alias("category")).distinct()
+    unknown = found.join(vocabulary, "category", "left_anti")
+    last = vocabulary.agg(F.max("category_idx").alias("last")).first()["last"]
+    numbered = fit_vocabulary(unknown.select(F.array("category").alias("names")), "names")
+    return numbered.withColumn("category_idx", F.col("category_idx") + (0 if last is None else last + 1))
+
+
 def vocabulary_labels(vocabulary: DataFrame, bound: int | None = None) -> list[str] | None:
     """Category names in index order; with ``bound``, None if there are more entries.
 

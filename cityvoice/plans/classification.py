@@ -18,7 +18,7 @@ from cityvoice.operators import curation
 from cityvoice.operators.curation import export_vocabulary, store_rows
 from cityvoice.operators.vocabulary import vocabulary_labels
 from cityvoice.plans import curated, intake
-from cityvoice.plans.tables import read_export, read_inbox
+from cityvoice.plans.tables import read_export, read_inbox, read_table
 from cityvoice.session import new_run_dir, table_path
 from cityvoice.sources.store import append_unique, read_store
 
@@ -90,6 +90,17 @@ def classify_new_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(schemas.STORED).parquet(f"{out}/predictions").drop("batch")
 
 
+def classify_with_pretrained_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories of each new complaint (one per ticket) by the folder's saved transformer.
+
+    The model's outputs stand in the order of the category vocabulary.
+    """
+    labels = labels_of(export_vocabulary(read_export(spark, source_dir)))
+    scorer = clf.saved_model_scorer(read_table(spark, source_dir, "category_model"))
+    rows = intake.one_per_ticket(read_inbox(spark, source_dir)).select("ticket_id", "complaint")
+    return clf.classify(rows, scorer, labels)
+
+
 def label_agreement(spark: SparkSession, source_dir: str, make_scorer=None) -> DataFrame:
     """Per category: stored labels against the scorer's predictions on the store."""
     raw = read_export(spark, source_dir)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from cityvoice import schemas
 from cityvoice.operators import cleaning, curation
-from cityvoice.operators.vocabulary import encode_categories, fit_vocabulary as fit_vocab
+from cityvoice.operators.vocabulary import encode_categories, fit_vocabulary as fit_vocab, new_entries
 from cityvoice.plans.tables import read_export
 from cityvoice.session import new_run_dir, table_path
 from cityvoice.sources.files import read_csv_tolerant
-from cityvoice.sources.store import append_unique, read_store
+from cityvoice.sources.store import append_newer, append_unique, path_exists, read_store
 
 
 @dataclass
@@ -50,23 +50,56 @@ def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.VOCABULARY).parquet(path)
 
 
+def extend_vocabulary(spark: SparkSession, candidates: DataFrame, path: str) -> DataFrame:
+    """Add the new categories of ``candidates`` to the saved vocabulary, which may be missing; return the stored copy."""
+    if not path_exists(spark, path):
+        return save_vocabulary(fit_vocab(candidates), path)
+    entries = new_entries(read_vocabulary(spark, path), candidates)
+    entries.select("category", "category_idx").coalesce(1).write.mode("append").parquet(path)
+    return read_vocabulary(spark, path)
+
+
+@dataclass
+class LoadReport:
+    tickets_added: int
+    tickets_replaced: int
+
+
+def run_load_export(spark: SparkSession, raw: DataFrame, store_path: str, vocabulary_path: str) -> LoadReport:
+    """Clean an export and bring the saved store and vocabulary up to date with it.
+
+    Both may be missing. Known categories keep their numbers. A ticket that is
+    stored already is replaced only by a row with a later timestamp; read the
+    store with ``read_current``. Loading an export again changes nothing.
+    """
+    candidates = curation.resolved_categorised(raw)
+    vocabulary = extend_vocabulary(spark, candidates, vocabulary_path)
+    rows = cleaning.conform_schema(encode_categories(candidates, vocabulary), schemas.CURATED)
+    return LoadReport(*append_newer(rows, store_path))
+
+
 def run_clean_complaints(
     spark: SparkSession,
     export_path: str,
     curated_path: str,
     vocabulary_path: str,
     fmt: str = "parquet",
+    keep_numbers: bool = False,
 ) -> CleanReport:
     """Batch job: export → curated Parquet table (replaced) and vocabulary table.
 
     The vocabulary is fitted on resolved, categorised rows and saved first;
     the curated rows are then encoded with the saved copy, so cleaning and
-    prediction share one numbering. Row counts before and after the NULL drop
+    prediction share one numbering. With ``keep_numbers``, a vocabulary saved
+    earlier is extended instead of fitted anew. Row counts before and after the NULL drop
     are observed during the write, in the same pass.
     """
     raw = read_raw(spark, export_path, fmt)
     candidates = curation.resolved_categorised(raw)
-    vocabulary = save_vocabulary(fit_vocab(candidates), vocabulary_path)
+    if keep_numbers:
+        vocabulary = extend_vocabulary(spark, candidates, vocabulary_path)
+    else:
+        vocabulary = save_vocabulary(fit_vocab(candidates), vocabulary_path)
     encoded = encode_categories(candidates, vocabulary)
     obs = Observation("clean_complaints")
     audited = encoded.observe(

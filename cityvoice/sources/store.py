@@ -5,6 +5,9 @@ and tickets already in the store are removed with a ``left_anti`` join that
 reads only the store's key column. Re-running a job, or re-delivering a
 stream batch, therefore writes nothing new. It assumes one writer at a time.
 
+A store that later exports correct (``append_newer``) keeps older rows of a
+ticket beside newer ones; ``read_current`` returns the newest of each.
+
 A store created with ``buckets=N`` is laid out in N folders by a hash of the
 key. Checking a batch then reads only the folders of the batch's keys
 (partition pruning), so the cost of an append follows the batch, not the
@@ -80,6 +83,31 @@ def known_keys(
     return stored.join(keys, key, "left_semi").distinct()
 
 
+def append_newer(df: DataFrame, target: str, key: str = "ticket_id", order: str = "timestamp") -> tuple[int, int]:
+    """Append rows of ``df`` that ``target`` lacks or holds with a smaller ``order``.
+
+    Returns how many keys were added and how many got a newer row. Nothing
+    stored is rewritten, so a load costs its own rows and a scan of two stored
+    columns. Loading the same rows again appends nothing.
+    """
+    spark = df.sparkSession
+    batch = latest_per_key(df, key, order)
+    if path_exists(spark, target):
+        stored = read_store(spark, target, df.schema).groupBy(key).agg(F.max(order).alias("_stored"))
+        batch = batch.join(stored, key, "left").where(F.col("_stored").isNull() | (F.col(order) > F.col("_stored")))
+    else:
+        batch = batch.withColumn("_stored", F.lit(None))
+    obs = Observation("append_newer")
+    counted = batch.observe(obs, F.count_if(F.col("_stored").isNull()).alias("added"), F.count("_stored").alias("replaced"))
+    counted.select(*df.columns).write.mode("append").parquet(target)
+    return int(obs.get["added"]), int(obs.get["replaced"])
+
+
+def read_current(spark: SparkSession, target: str, schema: T.StructType, key: str = "ticket_id", order: str = "timestamp") -> DataFrame:
+    """The newest row of each key in a store that ``append_newer`` writes."""
+    return latest_per_key(read_store(spark, target, schema), key, order)
+
+
 def append_unique(
     df: DataFrame,
     target: str,

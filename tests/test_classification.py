@@ -62,3 +62,18 @@ def test_predictions_attach_by_ticket(spark):
     preds = spark.createDataFrame([("a", ["road"])], "ticket_id string, categories array<string>")
     got = {r["ticket_id"]: r["categories"] for r in clf.attach_predictions(rows, preds).collect()}
     assert got == {"a": ["road"], "b": None}
+
+
+def test_saved_model_scores_like_its_files(spark, sf_small):
+    from cityvoice.plans import classification
+    from cityvoice.plans.tables import read_table
+
+    files = {r["file_name"]: bytes(r["content"]) for r in read_table(spark, sf_small, "category_model").collect()}
+    labels = classification.labels_of(classification.export_vocabulary(classification.read_export(spark, sf_small)))
+    local = clf.OnnxScorer(files["model.onnx"], files["tokenizer.json"])
+    rows = classification.classify_with_pretrained_model(spark, sf_small).orderBy("ticket_id").limit(40).collect()
+    assert len(rows) == 40
+    for row in rows:
+        logits = local([row["complaint"]])[0]
+        if abs(logits).min() > 1e-3:  # no score right at the threshold
+            assert row["categories"] == [labels[i] for i in range(len(labels)) if logits[i] >= 0]

@@ -102,3 +102,22 @@ def test_join_encoding_handles_null_empty_and_unknown(spark):
     for bound in (10, 1):
         got = {r["id"]: r["categories_idx"] for r in encode_categories(rows, vocab, bound=bound).collect()}
         assert got == {1: [1.0, 0.0, 1.0], 2: [], 3: None, 4: [None, 0.0], 5: [1.0, 0.0, 1.0]}
+
+
+def test_later_export_extends_the_store_and_keeps_category_numbers(spark, scratch_dir):
+    from cityvoice import schemas
+    from cityvoice.sources.store import read_current
+
+    def export(*rows):  # made-up tickets
+        fixed = {"comment": "x", "photo": "p", "photo_after": "q", "coords": "100.5,13.7", "district": "d", "subdistrict": "s", "state": schemas.FINISHED_STATE}
+        full = [fixed | {"ticket_id": t, "type": c, "last_activity": f"{day} 10:00:00+07"} for t, c, day in rows]
+        return spark.createDataFrame([tuple(r.get(c) for c in schemas.RAW_EXPORT_COLUMNS) for r in full], schemas.RAW_EXPORT)
+
+    store, names = f"{scratch_dir}/store", f"{scratch_dir}/names"
+    first = export(("1", "{road,tree}", "2023-01-02"), ("2", "{tree}", "2023-01-02"), ("3", "{road}", "2023-01-02"))
+    later = export(("1", "{bin,tree}", "2023-02-02"), ("2", "{road}", "2022-12-02"), ("4", "{air}", "2023-02-02"), ("4", "{tree}", "2023-01-02"))
+    reports = [curated.run_load_export(spark, e, store, names) for e in (first, later, later)]
+    assert [(r.tickets_added, r.tickets_replaced) for r in reports] == [(3, 0), (1, 1), (0, 0)]
+    assert {r["category"]: r["category_idx"] for r in curated.read_vocabulary(spark, names).collect()} == {"road": 0, "tree": 1, "air": 2, "bin": 3}
+    held = {r["ticket_id"]: r["categories_idx"] for r in read_current(spark, store, schemas.CURATED).collect()}
+    assert held == {"1": [3.0, 1.0], "2": [1.0], "3": [0.0], "4": [2.0]}
