@@ -1,11 +1,15 @@
-"""Training job: learn categories from resolved complaints' text, evaluate on later tickets."""
+"""Training jobs: learn from resolved complaints, evaluate on later ones.
+
+One learns categories from the text, the other how long a complaint takes.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityvoice.operators import model
+from cityvoice import schemas
+from cityvoice.operators import model, response
 from cityvoice.operators.curation import clean_complaints, export_vocabulary, latest_per_key
 from cityvoice.plans.tables import read_export
 from cityvoice.session import new_run_dir
@@ -51,3 +55,27 @@ def fit_and_evaluate(spark: SparkSession, raw: DataFrame, out: str) -> tuple[Dat
     )
     report.write.mode("overwrite").parquet(f"{out}/report")
     return result, spark.read.parquet(f"{out}/report").first().asDict()
+
+
+def predict_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours that complaints made from 2024 on took, next to what the earlier ones let expect."""
+    return fit_response_model(spark, read_export(spark, source_dir), new_run_dir(spark, "response_times"))
+
+
+def fit_response_model(spark: SparkSession, raw: DataFrame, out: str, since: str = "2024-01-01") -> DataFrame:
+    """Fit on complaints made before ``since``, predict the finished ones made later (one row per ticket).
+
+    Saved under ``out``: the model, these predictions, a report of the shares
+    that took no longer than predicted, and predictions for unfinished complaints.
+    """
+    finished = response.finished_in(raw)
+    response.fit_response_times(finished.where(F.col("created") < F.lit(since).cast("timestamp_ntz"))).write.parquet(f"{out}/model")
+    saved = spark.read.parquet(f"{out}/model")
+    later = finished.where(F.col("created") >= F.lit(since).cast("timestamp_ntz")).select("ticket_id", "district", "type", "hours")
+    predicted = response.predict_response(later.dropDuplicates(["ticket_id"]), saved)
+    predicted.select("ticket_id", "hours", "expected_hours", "late_after_hours").write.parquet(f"{out}/predictions")
+    result = spark.read.parquet(f"{out}/predictions")
+    response.shares_in_time(result).write.parquet(f"{out}/report")
+    unfinished = raw.where(~F.col("state").eqNullSafe(schemas.FINISHED_STATE)).select("ticket_id", "district", "type")
+    response.predict_response(unfinished, saved).drop("district", "type").write.parquet(f"{out}/unfinished")
+    return result

@@ -23,6 +23,14 @@ def snapshot_key(time: Column) -> Column:
     return F.concat(parts[0], F.lit("."), F.rpad(parts[1], 6, "0"))
 
 
+def is_json_object(text: Column) -> Column:
+    """Is the whole text one valid JSON object? False for NULL."""
+    # the keys of a leading object are found even if more text follows; wrapped in two ways, only whole values parse
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON).isNotNull()
+    alone = F.from_json(F.concat(F.lit('{"p":'), text, F.lit("}")), "map<string,string>", STRICT_JSON).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & whole & alone, F.lit(False))
+
+
 def feed_stats(payloads: DataFrame, key: str = "object_key", payload: str = "payload") -> DataFrame:
     """Per payload: is it a JSON object, its stored size in bytes, its feature count.
 
@@ -31,10 +39,7 @@ def feed_stats(payloads: DataFrame, key: str = "object_key", payload: str = "pay
     the payload is an object whose ``features`` member is an array.
     """
     p = F.col(payload)
-    # the keys of a leading object are found even if more text follows; wrapped in two ways, only whole values parse
-    whole = F.from_json(F.concat(F.lit("["), p, F.lit("]")), "array<string>", STRICT_JSON).isNotNull()
-    alone = F.from_json(F.concat(F.lit('{"p":'), p, F.lit("}")), "map<string,string>", STRICT_JSON).isNotNull()
-    is_object = F.coalesce(F.json_object_keys(p).isNotNull() & whole & alone, F.lit(False))
+    is_object = is_json_object(p)
     features = F.json_array_length(F.get_json_object(p, "$.features"))
     features_is_array = F.get_json_object(p, "$.features").startswith("[")
     return payloads.select(
