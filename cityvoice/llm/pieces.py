@@ -26,6 +26,7 @@ from cityvoice.llm.batches import Memory, map_columns
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
+NEVER = float("inf")  # cost of merging a pair that is no piece
 
 codecs.register_error("replace_each_byte", lambda e: ("�", e.start + 1))
 
@@ -43,7 +44,7 @@ class PieceModel:
         if trainer.model_type != 2 or rules.precompiled_charsmap or rules.remove_extra_whitespaces:
             raise ValueError("only BPE models without text normalisation are supported")
         self.prefix, self.end = SPACE if rules.add_dummy_prefix else "", trainer.eos_id
-        self.scores = {p.piece: p.score for p in model.pieces if p.type in (NORMAL, USER_DEFINED)}
+        self.costs = {p.piece: -p.score for p in model.pieces if p.type in (NORMAL, USER_DEFINED)}
         self.ids = {p.piece: i for i, p in enumerate(model.pieces) if p.type in (NORMAL, USER_DEFINED) and self.merged(p.piece) == [p.piece]}
         self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
         self.surface = [p.piece.replace(SPACE, " ").encode() for p in model.pieces]
@@ -63,10 +64,16 @@ class PieceModel:
 
     def merged(self, text: str) -> list[str]:
         """Plain merging: the pair with the best score first, the leftmost of equals."""
-        parts = list(text)
-        while pairs := [(-self.scores[p], i) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in self.scores]:
-            i = min(pairs)[1]
+        parts, cost = list(text), self.costs.get
+        costs = [cost(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while costs and (least := min(costs)) < NEVER:
+            i = costs.index(least)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del costs[i]  # only the pairs on either side have changed
+            if i:
+                costs[i - 1] = cost(parts[i - 1] + parts[i], NEVER)
+            if i < len(costs):
+                costs[i] = cost(parts[i] + parts[i + 1], NEVER)
         return parts
 
     def encode_word(self, word: str) -> list[int]:
