@@ -44,3 +44,10 @@ def sequence_prints(words: list[bytes], width: int) -> np.ndarray:
     starts = np.concatenate(([0], gaps + 1))[: len(words) - width + 1]
     ends = np.concatenate((gaps, [len(text)]))[width - 1 :]
     return mixed((sums[ends] - sums[starts]) * _power(INVERSE, len(text))[starts])
+
+
+def word_prints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Fingerprints of the words that lie from ``starts`` to ``ends`` in ``data``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * _power(BASE, len(data)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _power(INVERSE, len(data))[starts])

@@ -65,13 +65,38 @@ def test_rule_counts_equal_brute_force(spark, corpus, corpus_rows, no_corpus):
     assert perplexity.judge_documents(no_corpus).count() == 0
 
 
-def test_model_is_a_distribution_and_prefers_what_it_saw():
-    draw = np.random.default_rng(0)
-    codes = np.unique(draw.integers(0, perplexity.TRIGRAMS, 5000))
-    model = perplexity.TrigramModel.fit(codes, draw.geometric(0.3, len(codes)))
-    chances = np.exp(model.log_probability(np.arange(perplexity.TRIGRAMS))).reshape(-1, 64)
-    assert np.allclose(chances.sum(1), 1)
-    assert np.median(chances.ravel()[codes]) > 10 * np.median(chances)
+def test_perplexities_equal_brute_force(spark, corpus, corpus_rows, monkeypatch):
+    monkeypatch.setattr(perplexity, "BYTES_PER_OWNER", 100_000)  # several owners
+    texts = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", r[1] or "") for r in corpus_rows}
+    words, pairs = Counter(), Counter()
+    for t in texts.values():
+        words.update(t)
+        pairs.update(zip(t, [*t[1:], None]))
+    size = words.total()
+    for r in perplexity.measure_texts(corpus).collect():
+        t = texts[r.doc_id]
+        if not t:
+            assert r.log_perplexity is None and r.log_pair_perplexity is None
+            continue
+        own, own_pairs = Counter(t), Counter(zip(t, [*t[1:], None]))
+        one = sum(n * np.log((words[w] - n + 1) / (size - len(t) + len(words))) for w, n in own.items())
+        two = sum(n * np.log((pairs[p] - n + 1) / (size - len(t) + len(pairs))) for p, n in own_pairs.items())
+        # shortened fingerprints may rarely be shared
+        assert np.isclose(r.log_perplexity, -one / len(t), atol=0.02) and np.isclose(r.log_pair_perplexity, (one - two) / len(t), atol=0.02)
+
+
+def test_words_out_of_order_are_rejected(spark):
+    """Made-up sentences whose words all start and end alike, so that only the order of words tells them from shuffled ones."""
+    draw = random.Random(8)
+    things, deeds, places = ([f"a{kind}{i}o" for i in range(40)] for kind in ("thing", "deed", "place"))
+
+    def text():
+        return [w for _ in range(draw.randint(30, 80)) for w in map(draw.choice, (things, deeds, places))]
+
+    rows = [(i, " ".join(text()), "en") for i in range(400)]
+    rows += [(i + 1000, " ".join(draw.sample(t, len(t))), "en") for i, t in enumerate(text() for _ in range(20))]
+    kept = {r.doc_id for r in perplexity.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept").collect()}
+    assert sum(i < 1000 for i in kept) >= 380 and not any(i >= 1000 for i in kept)
 
 
 BASE = {
