@@ -99,6 +99,19 @@ def test_words_out_of_order_are_rejected(spark):
     assert sum(i < 1000 for i in kept) >= 380 and not any(i >= 1000 for i in kept)
 
 
+def test_planted_bad_texts_are_rejected(spark, sf_mid):
+    """Good texts of the table, some of them filled with signs or cut up by bars for the test."""
+    documents = spark.read.parquet(f"{sf_mid}/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{sf_mid}/labels.parquet").where("quality = 1")
+    good = [r for r in documents.join(labels, "doc_id", "left_semi").orderBy("doc_id").collect() if len(r.text.split()) >= 100]
+    signs = [(-1 - i, re.sub(r"(?<=\S)(?=\s)", "$$$", r.text), r.lang) for i, r in enumerate(good[:10])]
+    bars = [(-101 - i, re.sub(r" ", " | ", r.text), r.lang) for i, r in enumerate(good[10:20])]
+    table = documents.union(spark.createDataFrame([*signs, *bars], documents.schema))
+    got = {r.doc_id: r for r in perplexity.judge_documents(table).collect()}
+    assert sum(got[r.doc_id].kept for r in good if not got[r.doc_id].base_failed) >= 0.95 * sum(not got[r.doc_id].base_failed for r in good)
+    assert sum(got[i].kept for i, *_ in [*signs, *bars]) <= 1
+
+
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
