@@ -19,15 +19,17 @@ from pyspark.sql import DataFrame
 
 from cityvoice.llm.batches import Memory, map_columns
 
-# Comments, elements whose content is no markup, declarations, and tags.
+# Comments, elements whose content is no markup (to the end of the page when unclosed), declarations, and tags.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Elements with markup that is not shown as text. Without an end tag they hide nothing.
+UNSHOWN = frozenset("noscript template svg select".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base col embed hr input link meta param source track".split())
 # A new one of these ends an open one of the same kind.
@@ -38,6 +40,20 @@ INPUTS = PATH + WORDS + 3
 HIDDEN = 16
 
 
+def _hidden_parts(tokens: list[re.Match]) -> dict[int, int]:
+    """Start and end of each hidden element that is closed."""
+    parts, opened = {}, {name: [] for name in UNSHOWN}
+    for m in tokens:
+        name = (m[3] or "").lower()
+        if name not in UNSHOWN or name == "svg" and m[4].endswith("/"):
+            continue
+        if not m[2]:
+            opened[name].append(m.start())
+        elif opened[name]:
+            parts[opened[name].pop()] = m.end()
+    return parts
+
+
 def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """(names of the tags around it, text, share of it in links) of each block with text, in page order."""
     blocks, stack, parts = [], [], []
@@ -53,15 +69,19 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         linked = total = 0
 
     at = 0
-    for m in TOKEN.finditer(page):
+    tokens = list(TOKEN.finditer(page))
+    hidden = _hidden_parts(tokens)
+    for m in tokens:
+        if m.start() < at:
+            continue
         if m.start() > at:
             parts.append(page[at : m.start()])
             total += m.start() - at
             linked += (m.start() - at) * in_link
-        at = m.end()
-        if not m[3]:
+        at = hidden.get(m.start(), m.end())
+        name = (m[3] or "").lower()
+        if not name or name in UNSHOWN:
             continue
-        name = m[3].lower()
         if name in INLINE:
             in_link = not m[2] if name == "a" else in_link
             if name == "br":

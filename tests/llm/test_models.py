@@ -159,6 +159,12 @@ def test_main_text_of_pages(spark):
     assert got[2] == got[3] == got[5] == "" and len(got) == 5
 
 
+@pytest.mark.parametrize("tag", ["<svg class='x' />", "<svg/>", "<svg-icon name='x'></svg-icon>", "<select-menu>", "<template-x>", "<svg>", "<select>", "<svg title='a > b'/>", "<svg><path d='x'/></svg>", "<script>'<p>'</script >"])
+def test_text_after_empty_and_custom_elements_stays(tag):
+    page = f"<p>One</p>{tag}<p>Two</p><svg><svg/><text>no</text><svg></svg>no</svg><p>Three"
+    assert [text for _, text, _ in main_text.page_blocks(page)] == ["One", "Two", "Three"]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     tag, other = {"etag": '"a"', "content-type": "text/html", "x": "1"}, {"etag": '"b"'}
     rows = [
