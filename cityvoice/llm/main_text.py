@@ -96,7 +96,7 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             if stack and name in REPEATED and stack[-1][0] == name or stack and stack[-1][0] == "p":
                 stack.pop()
             names = [x.lower() for found in NAMES.findall(m[4]) for x in re.split(r"[\s_-]+", "".join(found)) if x]
-            stack.append((name, (name, *("." + x for x in names[:8]))))
+            stack.append((name, (name, *("." + x for x in names))))
         in_link = False
     parts.append(page[at:])
     total += len(page) - at

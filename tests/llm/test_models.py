@@ -165,6 +165,11 @@ def test_text_after_empty_and_custom_elements_stays(tag):
     assert [text for _, text, _ in main_text.page_blocks(page)] == ["One", "Two", "Three"]
 
 
+def test_all_class_names_count():
+    (path, *_), = main_text.page_blocks("<div id='a1' class='mt-4 mb-2 p-3 bg-white text-sm comments'>Fine</div>")
+    assert path == ("div", *(f".{x}" for x in "a1 mt 4 mb 2 p 3 bg white text sm comments".split()))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     tag, other = {"etag": '"a"', "content-type": "text/html", "x": "1"}, {"etag": '"b"'}
     rows = [
