@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityvoice.llm import copies, jaccard, language, main_text, mixing, perplexity, pieces, private_data, quality
+from cityvoice.llm import copies, jaccard, language, main_text, mixing, near_vectors, perplexity, pieces, private_data, quality
 from cityvoice.plans.tables import read_table
 
 GOOD_ENOUGH = 0.7
@@ -98,3 +98,8 @@ def extract_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counts, perplexity and verdict of the quality rules for each document."""
     return perplexity.judge_documents(read_table(spark, source_dir, "documents"))
+
+
+def link_near_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links of each embedding to those of its label that point nearly the same way, and their component."""
+    return near_vectors.link_vectors(read_table(spark, source_dir, "embeddings"))
