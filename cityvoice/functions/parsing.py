@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from cityvoice.functions._util import as_col
 
 # Shape of a wall-clock time once a trailing UTC offset is removed.
-WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+WALL_CLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+
+# A decimal number, perhaps with an exponent.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Placeholder texts that a gazetteer cell uses for "no value".
 PLACEHOLDER_TEXTS = ["[]", "", "na", "NA", "-", "NaN"]
@@ -34,14 +37,14 @@ def parse_wall_clock(col) -> Column:
     NULL.
     """
     c = as_col(col)
-    bare = F.regexp_replace(c, r"\+\d{2}$", "")
+    bare = F.regexp_replace(c, r"\+\d{2}\z", "")
     return F.when(bare.rlike(WALL_CLOCK_PATTERN), bare.try_cast("timestamp_ntz"))
 
 
 def coord_part(col, index: int) -> Column:
     """The ``index``-th comma-separated part of a coordinate text, as double."""
-    parts = F.split(as_col(col), ",")
-    return F.trim(F.get(parts, index)).try_cast("double")
+    part = F.trim(F.get(F.split(as_col(col), ","), index))
+    return F.when(part.rlike(NUMBER_PATTERN), part.try_cast("double"))
 
 
 def parse_coords(col) -> tuple[Column, Column]:

@@ -31,6 +31,11 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.json_object_keys(text).isNotNull() & whole & alone, F.lit(False))
 
 
+def feature_texts(payload: Column) -> Column:
+    """The ``features`` of a payload as JSON texts; NULL unless that member is an array."""
+    return F.from_json(payload, "features array<string>", STRICT_JSON)["features"]
+
+
 def feed_stats(payloads: DataFrame, key: str = "object_key", payload: str = "payload") -> DataFrame:
     """Per payload: is it a JSON object, its stored size in bytes, its feature count.
 
@@ -40,13 +45,12 @@ def feed_stats(payloads: DataFrame, key: str = "object_key", payload: str = "pay
     """
     p = F.col(payload)
     is_object = is_json_object(p)
-    features = F.json_array_length(F.get_json_object(p, "$.features"))
-    features_is_array = F.get_json_object(p, "$.features").startswith("[")
+    features = feature_texts(p)
     return payloads.select(
         F.col(key),
         is_object.alias("is_object"),
         F.octet_length(p).cast("bigint").alias("size_bytes"),
-        F.when(is_object & features_is_array, features).cast("int").alias("features_count"),
+        F.when(is_object & features.isNotNull(), F.size(features)).cast("int").alias("features_count"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityvoice.functions.parsing import parse_label_set, parse_wall_clock
-from cityvoice.sources.feed import STRICT_JSON, is_json_object
+from cityvoice.sources.feed import feature_texts, is_json_object
 
 STATE = ("state", "district", "categories", "last_activity", "longitude", "latitude")
 SIGHTINGS = (
@@ -22,7 +22,22 @@ SIGHTINGS = (
 
 def has_features(payload: Column) -> Column:
     """Is the payload a valid JSON object with an array of features?"""
-    return is_json_object(payload) & F.coalesce(F.get_json_object(payload, "$.features").startswith("["), F.lit(False))
+    return is_json_object(payload) & feature_texts(payload).isNotNull()
+
+
+def parse_feature(text: Column) -> Column:
+    """A feature as a variant. If a key is repeated, which a variant can't hold, only the members used here are taken."""
+    wanted = {"properties": ("ticket_id", "state", "district", "type", "last_activity"), "geometry": ("coordinates",)}
+    listed = F.concat(F.lit("["), text, F.lit("]"))  # of a list's members the path gives the JSON text, quotes included
+
+    def rebuilt(group: str) -> Column:
+        members = [
+            F.concat(F.lit(f'"{name}":'), F.coalesce(F.get_json_object(listed, f"$[*].{group}.{name}"), F.lit("null")))
+            for name in wanted[group]
+        ]
+        return F.concat(F.lit(f'"{group}":{{'), F.concat_ws(",", *members), F.lit("}"))
+
+    return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.concat(F.lit("{"), F.concat_ws(",", *map(rebuilt, wanted)), F.lit("}"))))
 
 
 def ticket_sightings(snapshots: DataFrame) -> DataFrame:
@@ -31,16 +46,15 @@ def ticket_sightings(snapshots: DataFrame) -> DataFrame:
     Features without a non-empty text as ticket_id are left out; other missing
     or unreadable values are NULL.
     """
-    features = F.from_json(F.get_json_object("payload", "$.features"), "array<string>", STRICT_JSON)
     rows = snapshots.where(has_features(F.col("payload"))).select(
-        "object_key", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), F.posexplode(features).alias("place", "text")
+        "object_key", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), F.posexplode(feature_texts(F.col("payload"))).alias("place", "text")
     )
 
     def value(path: str, kind: str = "string") -> Column:
         return F.try_variant_get("feature", f"$.{path}", kind)
 
     return (
-        rows.withColumn("feature", F.try_parse_json("text"))
+        rows.withColumn("feature", parse_feature(F.col("text")))
         .where(F.schema_of_variant(value("properties.ticket_id", "variant")) == "STRING")
         .select(
             value("properties.ticket_id").alias("ticket_id"),

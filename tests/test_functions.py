@@ -65,3 +65,13 @@ def test_list_literals(spark):
     df = spark.createDataFrame([("['a', \"b's\"]",), ("[]",), ("not a list",), (None,), ("['x\\\\ny']",)], "t string")
     got = [r[0] for r in df.select(parse_list_literal("t")).collect()]
     assert got == [["a", "b's"], [], None, None, ["x\\ny"]]
+
+
+def test_only_plain_numbers_and_times(spark):
+    """Spellings that a cast alone would accept."""
+    rows = [("100.5d,0x1p3",), ("NaN,Infinity",), ("1e2,-.5",), ("5.,+7",), ("1\n,2",)]
+    lon, lat = parse_coords("c")
+    got = [tuple(r) for r in spark.createDataFrame(rows, "c string").select(lon, lat).collect()]
+    assert got == [(None, None), (None, None), (100.0, -0.5), (5.0, 7.0), (None, 2.0)]
+    times = spark.createDataFrame([("2024-01-01 10:00:00\n",), ("2024-01-01 10:00:00+07\n",), ("2024-01-01 10:00:00+07",)], "s string")
+    assert [r[0] for r in times.select(parse_wall_clock("s")).collect()] == [None, None, dt.datetime(2024, 1, 1, 10)]

@@ -157,3 +157,11 @@ def test_fixed_size_sample_is_repeatable(spark, sf_small):
     a = sample_rows(raw, n=25, seed=3).collect()
     b = sample_rows(raw, n=25, seed=3).collect()
     assert len(a) == 25 and a == b
+
+
+def test_features_count_only_as_an_array(spark):
+    from cityvoice.sources.feed import feed_stats
+
+    payloads = {'{"features":"[1,2]"}': None, '{"features":[1,null,{"a":1,"a":2}]}': 3, '{"features":[]}': 0, '{"features":null}': None, '{"features":[1]': None}
+    rows = feed_stats(spark.createDataFrame([(p, p) for p in payloads], "object_key string, payload string")).collect()
+    assert {r["object_key"]: r["features_count"] for r in rows} == payloads

@@ -52,3 +52,13 @@ def test_stream_restarts_and_sets_other_payloads_aside(spark, scratch_dir):
     got = {r["ticket_id"]: (r["state"], r["categories"], r["first_seen"].day, r["last_seen"].day, r["snapshots"]) for r in rows}
     assert got == {"a": (None, ["x", "y"], 2, 3, 2), "b": ("old", None, 2, 2, 1)}
     assert spark.read.schema(SNAPSHOT).parquet(f"{scratch_dir}/rejected").count() == 2
+
+
+def test_repeated_keys_and_texts_that_look_like_features(spark):
+    # made-up snapshots
+    repeated = '{"features":[{"x":1,"x":2,"properties":{"ticket_id":"a","state":"new","type":"{b}","n":{"c":1,"c":1}},"geometry":{"coordinates":[1.5,2]}}]}'
+    number = '{"features":[{"x":1,"x":2,"properties":{"ticket_id":5}}]}'
+    text = json.dumps({"features": json.dumps([{"properties": {"ticket_id": "b"}}])})
+    rows = [(str(i), datetime(2024, 1, 1), p) for i, p in enumerate([repeated, number, text])]
+    (row,) = tickets.ticket_sightings(spark.createDataFrame(rows, SNAPSHOT)).collect()
+    assert (row["ticket_id"], row["state"], row["categories"], row["longitude"], row["latitude"]) == ("a", "new", ["b"], 1.5, 2.0)
