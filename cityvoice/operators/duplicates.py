@@ -16,37 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityvoice.functions.parsing import parse_coords, parse_label_set, parse_wall_clock
+from cityvoice.functions.sphere import AXES, on_earth, place_in_space, squared_distance, straight_line
 from cityvoice.operators.components import components
 from cityvoice.operators.offices import microseconds_between
 
-EARTH_RADIUS = 6_371_000.0
 DAY = 86_400_000_000
-AXES = ("x", "y", "z")
 
 # Cells of a block side by side; pairs of neighbours are looked for within a block.
 BLOCK = 16
 
 
-def on_earth(latitude: Column, longitude: Column) -> Column:
-    """Are both coordinates within their limits? False for NULL."""
-    return F.coalesce(latitude.between(-90, 90) & longitude.between(-180, 180), F.lit(False))
-
-
-def place_in_space(latitude: Column, longitude: Column) -> list[Column]:
-    """A place on the sphere as x, y and z in metres from its middle."""
-    lat, lon = F.radians(latitude), F.radians(longitude)
-    return [
-        (EARTH_RADIUS * F.cos(lat) * F.cos(lon)).alias("x"),
-        (EARTH_RADIUS * F.cos(lat) * F.sin(lon)).alias("y"),
-        (EARTH_RADIUS * F.sin(lat)).alias("z"),
-    ]
-
-
-def straight_line(metres: float) -> float:
-    """Length of the straight line between two places that are ``metres`` apart on the sphere."""
-    return 2 * EARTH_RADIUS * math.sin(min(metres / (2 * EARTH_RADIUS), math.pi / 2))
-
-
 def _reports(raw: DataFrame, reach: float, days: int) -> DataFrame:
     """ticket_id, place and time of each row that can link, once per category, with its ``cell``."""
     longitude, latitude = parse_coords("coords")
@@ -99,8 +78,7 @@ def _close_pairs(pairs: DataFrame, reports: DataFrame, reach: float, days: int)
     )
 
     def close(a: Column, b: Column) -> Column:
-        apart = sum(((a[axis] - b[axis]) * (a[axis] - b[axis]) for axis in AXES), F.lit(0.0))
-        return (apart <= reach**2) & (b["first"] - a["last"] <= days * DAY)
+        return (squared_distance(a, b) <= reach**2) & (b["first"] - a["last"] <= days * DAY)
 
     of_a, of_b = (places.select(F.col("cell").alias(f"cell_{s}"), F.col("places").alias(f"places_{s}")) for s in "ab")
     return (

@@ -1,13 +1,40 @@
-"""Jobs about problems in the city, rather than single complaints."""
+"""Jobs that look for patterns behind single complaints: repeated reports, backlogs, delays and trouble spots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cityvoice.operators import duplicates
-from cityvoice.plans.tables import read_export
+from cityvoice.functions.sphere import on_earth
+from cityvoice.operators import backlog, duplicates, hotspots, nearest, survival
+from cityvoice.operators.curation import store_view
+from cityvoice.plans.tables import read_export, read_table
 
 
 def group_duplicate_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of each ticket with those that report the same problem."""
     return duplicates.group_duplicate_reports(read_export(spark, source_dir))
+
+
+def open_backlog_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets opened, closed and still open per district and day."""
+    return backlog.open_backlog_by_day(read_export(spark, source_dir))
+
+
+def nearest_traffic_lights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three traffic lights nearest to each stored complaint."""
+    placed = on_earth(F.col("latitude"), F.col("longitude"))
+    lights = read_table(spark, source_dir, "traffic_lights").select("location_traffic_light", F.col("lat").alias("latitude"), F.col("long").alias("longitude"))
+    complaints = store_view(read_export(spark, source_dir), ("ticket_id", "latitude", "longitude"))
+    found = nearest.nearest_places(complaints.where(placed), lights.where(placed))
+    return found.select("ticket_id", "rank", "place.location_traffic_light", "distance_m")
+
+
+def resolution_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each category's complaints that are still unsolved after so many days."""
+    return survival.resolution_survival(read_export(spark, source_dir))
+
+
+def complaint_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cells of the city with their complaints per category, and whether these stand out."""
+    return hotspots.complaint_hotspots(store_view(read_export(spark, source_dir), ("latitude", "longitude", "categories")))
