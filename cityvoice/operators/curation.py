@@ -105,6 +105,12 @@ def store_rows(raw: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame
     return latest_per_key(clean_complaints(raw, vocabulary))
 
 
+def complete_complaints(raw: DataFrame) -> DataFrame:
+    """The rows of the curated table without category numbers, so that no vocabulary is fitted."""
+    required = T.StructType([f for f in schemas.CURATED.fields if f.name != "categories_idx"])
+    return resolved_categorised(raw).filter(complete_rows(required))
+
+
 def store_view(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Some columns of the rows that the complaint store holds for an export.
 
@@ -112,8 +118,7 @@ def store_view(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     no vocabulary is fitted: category numbers are not offered. Of rows tied on
     the greatest timestamp of a ticket any one counts.
     """
-    required = T.StructType([f for f in schemas.CURATED.fields if f.name != "categories_idx"])
-    rows = resolved_categorised(raw).filter(complete_rows(required))
+    rows = complete_complaints(raw)
     wanted = ["ticket_id", "timestamp", *[c for c in columns if c not in ("ticket_id", "timestamp")]]
     return latest_per_key(rows.select(*wanted)).select(*columns)
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityvoice import schemas
-from cityvoice.operators import explore, offices
+from cityvoice.operators import explore, offices, search
 from cityvoice.operators.curation import STORE_SQL, store_rows, store_view
 from cityvoice.plans.curated import clean_complaints, run_store_curated
 from cityvoice.plans.tables import read_export
@@ -152,6 +152,17 @@ def office_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return offices.office_performance(read_export(spark, source_dir))
 
 
+# Broken manhole cover in front of a school; standing flood water; street light out.
+SEARCHES = ("ฝาท่อชำรุด หน้าโรงเรียน", "น้ำท่วมขัง", "ไฟทางดับ")
+
+
+def search_complaints(spark: SparkSession, source_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """The ten best matching complaints of each search, from a saved index of the store."""
+    index = new_run_dir(spark, "search_index")
+    search.save_search_index(complaint_store(spark, source_dir, "ticket_id", "complaint"), index)
+    return search.search_index(spark, index, searches)
+
+
 # Reference SQL (DuckDB dialect) over a view named ``complaint_export``.
 _DEFAULT_AREA_SQL = r""",
 busiest AS (

@@ -40,8 +40,8 @@ def parse_feature(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text), F.try_parse_json(F.concat(F.lit("{"), F.concat_ws(",", *map(rebuilt, wanted)), F.lit("}"))))
 
 
-def ticket_sightings(snapshots: DataFrame) -> DataFrame:
-    """One row per ticket and snapshot (object_key, fetched_at, payload), from the ticket's last feature in it.
+def ticket_features(snapshots: DataFrame) -> DataFrame:
+    """One row per feature with a ticket, from snapshots (object_key, fetched_at, payload).
 
     Features without a non-empty text as ticket_id are left out; other missing
     or unreadable values are NULL.
@@ -69,12 +69,15 @@ def ticket_sightings(snapshots: DataFrame) -> DataFrame:
             value("geometry.coordinates[1]", "double").alias("latitude"),
         )
         .where("ticket_id != ''")
-        .groupBy("ticket_id", "object_key")
-        .agg(F.max(F.struct("fetched_at", "place", *STATE)).alias("last"))
-        .select("ticket_id", "object_key", "last.*")
     )
 
 
+def ticket_sightings(snapshots: DataFrame) -> DataFrame:
+    """One row per ticket and snapshot, from the ticket's last feature in it."""
+    last = F.max(F.struct("fetched_at", "place", *STATE)).alias("last")
+    return ticket_features(snapshots).groupBy("ticket_id", "object_key").agg(last).select("ticket_id", "object_key", "last.*")
+
+
 def track_tickets(snapshots: DataFrame, sightings: str, rejected: str, checkpoint: str) -> None:
     """Take the snapshots that a stream has ready, and stop.
 
