@@ -41,10 +41,15 @@ def parse_wall_clock(col) -> Column:
     return F.when(bare.rlike(WALL_CLOCK_PATTERN), bare.try_cast("timestamp_ntz"))
 
 
+def parse_number(col) -> Column:
+    """A plain decimal number as double, outer spaces ignored; any other text gives NULL."""
+    text = F.trim(as_col(col))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
 def coord_part(col, index: int) -> Column:
     """The ``index``-th comma-separated part of a coordinate text, as double."""
-    part = F.trim(F.get(F.split(as_col(col), ","), index))
-    return F.when(part.rlike(NUMBER_PATTERN), part.try_cast("double"))
+    return parse_number(F.get(F.split(as_col(col), ","), index))
 
 
 def parse_coords(col) -> tuple[Column, Column]:

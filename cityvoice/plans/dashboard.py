@@ -1,7 +1,7 @@
 """Dashboard jobs: each reads a folder of tables and answers one dashboard query.
 
-The complaint store is derived from the raw export (curated rows, one per
-ticket) so that every job runs over the whole export. Jobs with a district or
+Pass a saved ``store`` (see ``save_store``) and a job reads that. Without one it
+derives the store's rows from the raw export (curated rows, one per ticket). Jobs with a district or
 category parameter default to the district with the most stored rows, its
 smallest subdistrict, and the road and footpath categories.
 """
@@ -18,7 +18,7 @@ from cityvoice.operators import explore, offices, search
 from cityvoice.operators.curation import STORE_SQL, store_rows, store_view
 from cityvoice.plans.curated import clean_complaints, run_store_curated
 from cityvoice.plans.tables import read_export
-from cityvoice.session import new_run_dir
+from cityvoice.session import new_run_dir, shared_root
 from cityvoice.sources.store import read_store
 
 
@@ -26,8 +26,10 @@ from cityvoice.sources.store import read_store
 PLACED = ("district", "categories", "latitude", "longitude")
 
 
-def complaint_store(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
-    """Rows the complaint store holds for the folder's export; with ``columns``, only those are computed."""
+def complaint_store(spark: SparkSession, source_dir: str, *columns: str, store: DataFrame | None = None) -> DataFrame:
+    """Rows of ``store`` or, without one, those that it would hold for the folder's export; with ``columns``, only these."""
+    if store is not None:
+        return store.select(*columns) if columns else store
     raw = read_export(spark, source_dir)
     return store_view(raw, columns) if columns else store_rows(raw)
 
@@ -51,42 +53,42 @@ def default_area(store: DataFrame) -> DataFrame:
     return per_district.orderBy(F.col("_n").desc(), F.col("district").asc()).limit(1).select("district", "subdistrict")
 
 
-def list_districts(spark: SparkSession, source_dir: str) -> DataFrame:
+def list_districts(spark: SparkSession, source_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Sorted districts that have stored complaints."""
-    return explore.list_districts(complaint_store(spark, source_dir, "district"))
+    return explore.list_districts(complaint_store(spark, source_dir, "district", store=store))
 
 
-def list_subdistricts(spark: SparkSession, source_dir: str) -> DataFrame:
+def list_subdistricts(spark: SparkSession, source_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Sorted subdistricts of each district."""
-    return explore.list_subdistricts(complaint_store(spark, source_dir, "district", "subdistrict"))
+    return explore.list_subdistricts(complaint_store(spark, source_dir, "district", "subdistrict", store=store))
 
 
-def list_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def list_categories(spark: SparkSession, source_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Sorted categories present in the store."""
-    return explore.list_categories(complaint_store(spark, source_dir, "categories"))
+    return explore.list_categories(complaint_store(spark, source_dir, "categories", store=store))
 
 
-def category_counts_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_counts_by_district(spark: SparkSession, source_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Occurrences of each category per district, largest first."""
-    counts = explore.category_counts(complaint_store(spark, source_dir, "district", "categories"))
+    counts = explore.category_counts(complaint_store(spark, source_dir, "district", "categories", store=store))
     return counts.select("district", "category", "occurrences", "position")
 
 
-def top_categories_by_district(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+def top_categories_by_district(spark: SparkSession, source_dir: str, k: int = 3, store: DataFrame | None = None) -> DataFrame:
     """The three most frequent categories per district among geolocated complaints."""
-    return explore.top_categories(complaint_store(spark, source_dir, *PLACED), k)
+    return explore.top_categories(complaint_store(spark, source_dir, *PLACED, store=store), k)
 
 
-def top_categories_overall(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+def top_categories_overall(spark: SparkSession, source_dir: str, k: int = 3, store: DataFrame | None = None) -> DataFrame:
     """The three most frequent categories over the whole city."""
-    return explore.top_categories(complaint_store(spark, source_dir, *PLACED), k, by=())
+    return explore.top_categories(complaint_store(spark, source_dir, *PLACED, store=store), k, by=())
 
 
 def count_district_category(
-    spark: SparkSession, source_dir: str, district: str | None = None, category: str = "ถนน"
+    spark: SparkSession, source_dir: str, district: str | None = None, category: str = "ถนน", store: DataFrame | None = None
 ) -> DataFrame:
     """Complaints in one district that carry one category (default: road)."""
-    store = complaint_store(spark, source_dir, "district", "subdistrict", "categories")
+    store = complaint_store(spark, source_dir, "district", "subdistrict", "categories", store=store)
     if district is not None:
         return explore.count_matching(store, district, category)
     area = default_area(store).select("district")
@@ -104,13 +106,14 @@ def filtered_complaints(
     district: str | None = None,
     subdistrict: str | None = None,
     categories: Sequence[str] | None = None,
+    store: DataFrame | None = None,
 ) -> DataFrame:
     """Complaints of one area carrying any chosen category.
 
     Without a district, the busiest district and its smallest subdistrict are
     joined in as a one-row table.
     """
-    store = complaint_store(spark, source_dir)
+    store = complaint_store(spark, source_dir, store=store)
     cats = explore.DEFAULT_CATEGORIES if categories is None else list(categories)
     if district is not None:
         return explore.filtered_complaints(store, district, subdistrict, cats)
@@ -126,25 +129,29 @@ def complaint_preview(
     subdistrict: str | None = None,
     categories: Sequence[str] | None = None,
     n: int = 100,
+    store: DataFrame | None = None,
 ) -> DataFrame:
     """The first 100 rows of the filtered view by ticket id."""
-    return explore.preview(filtered_complaints(spark, source_dir, district, subdistrict, categories), n)
+    return explore.preview(filtered_complaints(spark, source_dir, district, subdistrict, categories, store), n)
 
 
-def map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+def map_points(spark: SparkSession, source_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Map layer: one point per geolocated complaint and category, coloured by rank."""
-    return explore.map_points(complaint_store(spark, source_dir))
+    if store is None:  # the ranking and the points read the same rows, so they are worked out once
+        shared_root(spark)
+        store = complaint_store(spark, source_dir, "ticket_id", *PLACED, "complaint", "image", "image_after").checkpoint()
+    return explore.map_points(store)
 
 
-def map_center(spark: SparkSession, source_dir: str) -> DataFrame:
+def map_center(spark: SparkSession, source_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Where to centre each district's map."""
-    store = complaint_store(spark, source_dir, *PLACED)
+    store = complaint_store(spark, source_dir, *PLACED, store=store)
     return explore.map_center(explore.explode_categories(explore.filter_geolocated(store)))
 
 
-def monthly_complaint_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_complaint_trends(spark: SparkSession, source_dir: str, store: DataFrame | None = None) -> DataFrame:
     """Monthly complaints per district and category, next to the month and the year before, from the saved store."""
-    return explore.monthly_trends(read_store(spark, save_store(spark, source_dir), schemas.CURATED))
+    return explore.monthly_trends(read_store(spark, save_store(spark, source_dir), schemas.CURATED) if store is None else store)
 
 
 def office_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,10 +163,10 @@ def office_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 SEARCHES = ("ฝาท่อชำรุด หน้าโรงเรียน", "น้ำท่วมขัง", "ไฟทางดับ")
 
 
-def search_complaints(spark: SparkSession, source_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+def search_complaints(spark: SparkSession, source_dir: str, searches: Sequence[str] = SEARCHES, store: DataFrame | None = None) -> DataFrame:
     """The ten best matching complaints of each search, from a saved index of the store."""
     index = new_run_dir(spark, "search_index")
-    search.save_search_index(complaint_store(spark, source_dir, "ticket_id", "complaint"), index)
+    search.save_search_index(complaint_store(spark, source_dir, "ticket_id", "complaint", store=store), index)
     return search.search_index(spark, index, searches)
 
 

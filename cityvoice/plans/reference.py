@@ -10,6 +10,7 @@ from cityvoice.operators import explore
 from cityvoice.operators.curation import STORE_SQL
 from cityvoice.plans.dashboard import PLACED, complaint_store
 from cityvoice.plans.tables import read_table
+from cityvoice.sources import workbooks
 
 
 def district_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,7 +173,5 @@ FROM district_ref d"""
 
 
 def congestion_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of every downloaded monthly congestion workbook, unioned by column name."""
-    from cityvoice.sources.workbooks import read_workbooks, union_periods
-
-    return union_periods(read_workbooks(read_table(spark, source_dir, "workbook_files")))
+    """Readings of every downloaded monthly congestion workbook."""
+    return workbooks.congestion_readings(workbooks.read_workbooks(read_table(spark, source_dir, "workbook_files")))

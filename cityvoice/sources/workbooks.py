@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityvoice.functions.parsing import parse_number
 from cityvoice.workers import ship_package
 
 _NS = {
@@ -132,3 +133,28 @@ def union_periods(rows: DataFrame, drop: Sequence[str] = ("No",)) -> DataFrame:
         return F.get(F.filter("cells", lambda c: c["name"] == name), F.lit(0))["value"].alias(name)
 
     return rows.select("file_name", "row_no", *map(value, ordered))
+
+
+# Headers of the monthly congestion workbooks, and the columns that they become.
+CONGESTION_HEADERS = {
+    "ถนน": "road",
+    "ทิศทาง": "direction",
+    "เขต": "district",
+    "ช่วงเวลา": "time_slot",
+    "ความเร็วเฉลี่ย (กม./ชม.)": "average_speed",
+    "ระดับการจราจร": "level",
+}
+
+
+def congestion_readings(rows: DataFrame) -> DataFrame:
+    """Workbook rows as readings with fixed columns: texts, and average_speed in km/h as a number.
+
+    Columns are found by their header, wherever they stand. One that a workbook
+    lacks is NULL there, as are empty cells and a speed that is no number.
+    """
+    def value(header: str):
+        return F.get(F.filter("cells", lambda c: F.trim(c["name"]) == header), F.lit(0))["value"]
+
+    columns = {name: F.when(F.trim(value(header)) != "", value(header)) for header, name in CONGESTION_HEADERS.items()}
+    columns["average_speed"] = parse_number(columns["average_speed"])
+    return rows.select("file_name", "row_no", *(column.alias(name) for name, column in columns.items()))

@@ -3,6 +3,7 @@ import pytest
 from cityvoice import schemas
 from cityvoice.operators import offices
 from cityvoice.plans import curated, dashboard
+from cityvoice.sources.store import read_store
 from oracle import assert_matches
 
 CASES = [
@@ -52,3 +53,11 @@ def test_saved_table_describes_its_columns(spark, sf_small):
     assert [r["position"] for r in rows] == list(range(1, 12))
     assert rows[2]["data_type"] == "timestamp_ntz" and rows[2]["description"] == "Timestamp of complaint"
     assert {r["column_name"] for r in rows if r["attribute_type"] == "nominal"} == {"district", "subdistrict"}
+
+
+def test_jobs_read_only_a_saved_store(spark, sf_small):
+    store = read_store(spark, dashboard.save_store(spark, sf_small), schemas.CURATED)
+    jobs = [job for job, _ in CASES if job is not dashboard.office_performance] + [dashboard.search_complaints]
+    for job in jobs:
+        found = job(spark, "/no/such/folder", store=store)
+        assert found.count() == job(spark, sf_small).count() > 0, job.__name__

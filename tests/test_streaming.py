@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cityvoice import schemas
 from cityvoice.operators import classify as clf
 from cityvoice.operators import geo
+from cityvoice.operators.submissions import enrich_submissions
 from cityvoice.streaming import queue
 
 SQUARE = '{"type": "Polygon", "coordinates": [[[0,0],[10,0],[10,10],[0,10],[0,0]]]}'
@@ -83,3 +84,17 @@ def test_tag_classify_count_chain_is_idempotent(spark, scratch_dir, buckets):
     metrics = spark.read.parquet(d("metrics")).agg(F.sum("rows_processed"), F.sum("rows_located")).first()
     assert tuple(metrics) == (8, 5)
     assert res.query is not None
+
+
+def test_enriched_stream_equals_enriched_table(spark, scratch_dir):
+    """Submissions give the same rows whether they arrive as a stream or lie in a table."""
+    rows = [(f"key{i}", f"road {i}", "img", None, 50.0 if i % 4 == 0 else 5.0, 5.0, dt.datetime(2024, 1, 1)) for i in range(20)]
+    schema = "submission_key string, complaint string, image string, image_after string, latitude double, longitude double, timestamp timestamp_ntz"
+    table = spark.createDataFrame(rows, schema)
+    table.write.parquet(f"{scratch_dir}/arrived")
+    enrich = lambda df: enrich_submissions(df, _regions(spark), clf.keyword_scorer(["road", "tree"]), ["road", "tree"]).drop("received_at")
+    stream = enrich(spark.readStream.schema(table.schema).parquet(f"{scratch_dir}/arrived"))
+    writer = stream.writeStream.option("checkpointLocation", f"{scratch_dir}/checkpoint").trigger(availableNow=True)
+    writer.format("parquet").start(f"{scratch_dir}/enriched").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.schema(stream.schema).parquet(f"{scratch_dir}/enriched").collect())
+    assert got == sorted(tuple(r) for r in enrich(table).collect()) and len(got) == 15

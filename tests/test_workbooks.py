@@ -3,7 +3,7 @@
 import io
 import zipfile
 
-from cityvoice.sources.workbooks import first_sheet_rows, read_workbooks, union_periods
+from cityvoice.sources.workbooks import congestion_readings, first_sheet_rows, read_workbooks, union_periods
 
 
 def _xlsx(rows, shared=False):
@@ -72,3 +72,14 @@ def test_workbook_files_from_a_folder(spark, scratch_dir):
             fh.write(_xlsx(rows))
     out = union_periods(read_workbook_files(spark, scratch_dir))
     assert sorted(tuple(r) for r in out.collect()) == [("a.xlsx", 0, "A"), ("b.xlsx", 0, "B"), ("b.xlsx", 1, "C")]
+
+
+def test_congestion_readings_have_fixed_columns(spark):
+    files = [
+        ("jan.xlsx", 200, _xlsx([["No", "ถนน", "ความเร็วเฉลี่ย (กม./ชม.)"], [1, "A", 10.5], [2, "B", None], [3, "", "fast"]])),
+        ("feb.xlsx", 200, _xlsx([[" ระดับการจราจร", "ถนน", "new"], ["slow", "C", "x"]])),
+    ]
+    out = congestion_readings(read_workbooks(spark.createDataFrame(files, "file_name string, http_status int, content binary")))
+    assert out.columns == ["file_name", "row_no", "road", "direction", "district", "time_slot", "average_speed", "level"]
+    got = {(r["road"], r["average_speed"], r["level"]) for r in out.collect()}
+    assert got == {("A", 10.5, None), ("B", None, None), (None, None, None), ("C", None, "slow")}
