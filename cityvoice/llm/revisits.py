@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cityvoice.session import shared_root
+
 # A 304 may not change how the stored content is to be read.
 FIXED_HEADERS = ("content-encoding", "content-length", "content-range", "content-type", "transfer-encoding")
 
@@ -38,6 +40,20 @@ def _same_tag(a: Column, b: Column) -> Column:
     return F.regexp_replace(a, "^W/", "") == F.regexp_replace(b, "^W/", "")
 
 
+def _told_apart(captures: DataFrame) -> DataFrame:
+    """``captures`` with a struct as capture_id that tells those without an id apart, and a fingerprint of the whole row."""
+    columns = ("url", "captured_at", "status", "headers", "payload")
+    entries = F.array_sort(F.map_entries("headers"))
+    unnamed = captures.where("capture_id is null").select("capture_id", *columns, F.monotonically_increasing_id().alias("number")).checkpoint()
+    rows = captures.where("capture_id is not null").select("capture_id", *columns, F.lit(0).cast("long").alias("number")).union(unnamed)
+    return rows.select(F.struct("capture_id", "number").alias("capture_id"), *columns, F.xxhash64("url", "captured_at", "status", entries, "payload").alias("row"))
+
+
+def _one_each(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row for each capture_id; of several always the same one, whichever ``columns`` are asked for."""
+    return rows.groupBy("capture_id").agg(F.min_by(F.struct(*columns), "row").alias("one")).select("capture_id", "one.*")
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Give every "not modified" capture the content that it stands for.
 
@@ -55,12 +71,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     describe the content. Of full responses at the same time the largest
     capture_id counts, and "earlier" means strictly before. Captures without an
     address or time are never matched. Rows that repeat a capture_id are one
-    capture.
+    capture: one of them counts, with its headers and its payload. Each row
+    without a capture_id is a capture of its own.
     """
-    rows = captures.select(
-        "capture_id", "url", "captured_at", "status", "headers",
-        canonical_url(F.col("url")).alias("page"), F.date_trunc("hour", "captured_at").alias("hour"),
-    ).dropDuplicates(["capture_id"])
+    shared_root(captures.sparkSession)
+    captures = _told_apart(captures)
+    rows = _one_each(captures, "url", "captured_at", "status", "headers").select(
+        "*", canonical_url(F.col("url")).alias("page"), F.date_trunc("hour", "captured_at").alias("hour")
+    )
     full = F.col("status") == 200
     placed = F.col("page").isNotNull() & F.col("captured_at").isNotNull()
     keys = rows.where(placed & F.col("status").isin(200, 304)).select("capture_id", "page", "hour", "captured_at", "status")
@@ -93,15 +111,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     kept = F.map_filter("source_headers", lambda name, _: ~F.array_contains(F.map_keys(own), name))
     resolved = F.col("resolution") == "resolved"
     # the content moves once, at the end: each capture asks for its own or for its source's
-    content = captures.where("payload is not null").select(F.col("capture_id").alias("content_id"), "payload").dropDuplicates(["content_id"])
+    content = _one_each(captures, "payload").where("payload is not null").withColumnRenamed("capture_id", "content_id")
     return (
         rows.join(matches, "capture_id", "left")
         .withColumn("resolution", resolution)
         .withColumn("content_id", F.when(resolved, F.col("source_id")).otherwise(F.col("capture_id")))
         .join(content, "content_id", "left")
         .select(
-            "capture_id", "url", "captured_at", "status",
-            F.when(resolved, F.col("source_id")).alias("source_id"),
+            "capture_id.capture_id", "url", "captured_at", "status",
+            F.when(resolved, F.col("source_id.capture_id")).alias("source_id"),
             "resolution",
             F.when(resolved, F.map_concat(kept, own)).otherwise(F.col("headers")).alias("headers"),
             "payload",

@@ -191,3 +191,17 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[3].source_id == 1 and got[3].payload == "first" and got[4].payload == "second"
     assert got[3].headers == {"etag": 'W/"a"', "x": "2", "content-type": "text/html"}
     assert revisits.resolve_revisits(table.limit(0)).count() == 0
+
+
+def test_captures_without_an_id_and_repeated_ones(spark):
+    """Made-up captures: each one without an id stays, and a repeated one keeps headers and payload of one row."""
+    page, tag = "http://site.example/p", {"etag": '"a"'}
+    rows = [(None, page, "2024-01-01", 200, tag, "old"), (None, page, "2024-01-02", 200, tag, "new"), (None, page, "2024-01-03", 304, tag, None), (None, None, None, None, None, None)]
+    rows += [(1, page, "2023-01-01", 200, {"etag": f'"{i}"'}, f"text {i}") for i in range(9)] + [(2, page, "2024-01-04", 304, tag, None)] * 2
+    table = spark.createDataFrame([(*r, "x") for r in rows], "capture_id long, url string, at string, status int, headers map<string,string>, payload string, row string")
+    got = revisits.resolve_revisits(table.withColumn("captured_at", table["at"].cast("timestamp"))).collect()
+    assert sorted((str(r.capture_id), str(r.payload), r.resolution) for r in got if r.capture_id != 1) == [
+        ("2", "new", "resolved"), ("None", "None", "other"), ("None", "new", "full"), ("None", "new", "resolved"), ("None", "old", "full"),
+    ]
+    (one,) = [r for r in got if r.capture_id == 1]
+    assert one.payload == "text " + one.headers["etag"].strip('"')
