@@ -205,3 +205,18 @@ def test_captures_without_an_id_and_repeated_ones(spark):
     ]
     (one,) = [r for r in got if r.capture_id == 1]
     assert one.payload == "text " + one.headers["etag"].strip('"')
+
+
+def test_messages_come_back_as_they_were():
+    """Random n-grams of a few texts or many, packed for their owner and unpacked again."""
+    draw = np.random.default_rng(3)
+    for size, texts, values in ((0, 1, 1), (1, 1, 1), (500, 1, 50), (4000, 3000, 900), (4000, 65536, 10**9), (3000, 7, 3)):
+        keys, holders = draw.integers(0, values, size).astype(np.uint64), draw.integers(0, texts, size)
+        order = np.lexsort((holders, keys))
+        keys, holders = keys[order], holders[order].astype(np.uint16)
+        message = perplexity._pack(keys, holders, max(1, int(holders.max(initial=0)).bit_length()))
+        distinct, counts, found, times = perplexity._unpack(message)
+        got = Counter(dict(zip(zip(np.repeat(distinct, counts).tolist(), found.tolist()), times.tolist())))
+        assert got == Counter(zip(keys.tolist(), holders.tolist()))
+    sums = draw.normal(size=(2, 33)).astype(np.float32)
+    assert (perplexity._unpack_sums(perplexity._pack_sums(sums)) == sums).all()
