@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from conftest import sentence
+from layouts import PAGES
 
 from cityvoice.llm import language, main_text, perplexity, private_data, quality, revisits
 
@@ -147,9 +148,34 @@ def test_field_finds_other_spellings_and_leaves_numbers(spark, no_corpus):
     assert private_data.find_private_data(no_corpus, field).count() == 0
 
 
-def test_main_text_of_pages(spark):
+@pytest.fixture(scope="module")
+def labeller():
+    return main_text.train()
+
+
+def test_main_text_in_other_layouts(labeller):
+    """Most blocks are right on pages whose layouts and texts were not learned from."""
+    right = []
+    for page in PAGES:
+        blocks = main_text.page_blocks(page)
+        marks = labeller.label([main_text.block_vectors([(path, text.lstrip("§"), links) for path, text, links in blocks])])[0]
+        right.append([text.startswith("§") == mark for (_, text, _), mark in zip(blocks, marks)])
+    assert all(right[0]) and all(right[1])  # no article element; comments that only their name tells
+    assert np.mean(np.concatenate(right)) >= 0.85
+
+
+def test_main_text_of_odd_tables(spark, labeller):
+    """Empty tables, repeated rows, extra columns and a very long article."""
+    body = "".join(f"<p>the {i} stone lay by the road in the rain" for i in range(20_000))
+    rows = [(1, "u", f"<article>{body}</article>", "x")] + [(2, "u", "<article><p>He came home after a long year</article>", "y")] * 2
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = main_text.extract_main_text(table, labeller).collect()
+    assert sorted((r.page_id, r.text.count("\n") + 1) for r in got) == [(1, 20_000), (2, 1), (2, 1)]
+    assert main_text.extract_main_text(table.limit(0), labeller).count() == 0
+
+
+def test_main_text_of_pages(spark, labeller):
     pages, labels = main_text.training_pages(60, seed=7)
-    labeller = main_text.train(300)
     marks = labeller.label(pages)
     assert np.mean(np.concatenate(marks) == np.concatenate(labels)) > 0.97
     page = "<html><title>T</title><body><nav><ul><li><a>Home</a><li><a>News</a></ul></nav><article><h1>A &amp; B</h1><p>One  two\n<b>three</b> four five six seven eight<br>nine<p>Next part of the story &lt;here&gt; it is</article><!-- <p>no</p> --><script>'<p>no</p>'</script><footer>&copy; us and them</footer>"
