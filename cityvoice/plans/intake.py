@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cityvoice import schemas
 from cityvoice.functions.parsing import parse_coords
@@ -99,6 +100,21 @@ class TagReport:
         return self.rows_located / self.rows_processed if self.rows_processed else 0.0
 
 
+def archived_like(inbox: DataFrame, archive_path: str) -> DataFrame:
+    """Archived rows that arrived on the days of ``inbox``, from its first to its last.
+
+    The scan skips the other days by the statistics of the archive's files, so
+    checking a batch doesn't read the whole archive. Rows archived without a
+    day are always read.
+    """
+    days = inbox.select(F.col("arrived_at").cast("date").alias("day"))
+    first, last = days.agg(F.min("day"), F.max("day")).first()
+    stored = inbox.sparkSession.read.schema(T.StructType(inbox.schema.fields + [T.StructField("arrived_day", T.DateType())]))
+    taken = stored.parquet(f"{archive_path.rstrip('/')}/batch=*")
+    day = F.col("arrived_day")
+    return taken.where(day.isNull() | day.between(F.lit(first), F.lit(last))).drop("arrived_day")
+
+
 def run_tag_batch(
     spark: SparkSession,
     inbox: DataFrame,
@@ -112,16 +128,17 @@ def run_tag_batch(
 
     The batch is archived first, in its own ``batch=`` folder, and everything
     after reads the archived copy, so the batch is fixed even if the inbox
-    changes meanwhile. Inbox rows that an earlier batch archived are left out.
+    changes meanwhile. Inbox rows that an earlier batch archived are left out;
+    only archived rows of the same days are read for that.
     Located rows are appended to the classification queue
     only for tickets it does not hold; unlocated rows likewise to their table.
     """
     batch_dir = f"{archive_path.rstrip('/')}/batch={batch_id or uuid.uuid4().hex}"
     if not path_exists(spark, f"{batch_dir}/_SUCCESS"):  # else an earlier try of this batch got this far
         if path_exists(spark, archive_path):
-            taken = spark.read.schema(inbox.schema).parquet(f"{archive_path.rstrip('/')}/batch=*")
+            taken = archived_like(inbox, archive_path)
             inbox = inbox.join(taken.select("ticket_id", "arrived_at").distinct(), ["ticket_id", "arrived_at"], "left_anti").select(*inbox.columns)
-        inbox.write.mode("overwrite").parquet(batch_dir)
+        inbox.withColumn("arrived_day", F.col("arrived_at").cast("date")).write.mode("overwrite").parquet(batch_dir)
     drained = spark.read.schema(inbox.schema).parquet(batch_dir)
     untagged = one_per_ticket(drained).select(*schemas.UNTAGGED.names)
     tagged = geo.tag_regions(untagged, regions, index=geo.build_region_index(regions))
