@@ -4,7 +4,8 @@ import os
 
 from pyspark.sql import types as T
 
-from cityvoice.sources.files import csv_header, csv_to_parquet, read_csv, read_csv_tolerant
+from cityvoice.operators.cleaning import drop_incomplete, split_categorised
+from cityvoice.sources.files import csv_header, csv_to_parquet, read_csv, read_csv_tolerant, read_json, read_parquet, write_parquet
 
 SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("ticket_id", "comment", "coords")])
 
@@ -36,3 +37,22 @@ def test_relative_paths_resolve_against_a_base(spark, scratch_dir):
     _write(os.path.join(scratch_dir, "base", "t.csv"), "x\n1\n")
     df = read_csv(spark, "t.csv", base_uri=os.path.join(scratch_dir, "base"))
     assert df.collect()[0]["x"] == "1"
+
+
+def test_json_and_partitioned_parquet_round_trip(spark, scratch_dir):
+    _write(os.path.join(scratch_dir, "json", "a.json"), '{"ticket_id":"T1","comment":"one"}\n{"ticket_id":"T2","coords":null}\n')
+    rows = read_json(spark, os.path.join(scratch_dir, "json"), SCHEMA)
+    assert sorted(rows.collect()) == [("T1", "one", None), ("T2", None, None)]
+    out = os.path.join(scratch_dir, "by_ticket")
+    for _ in range(2):  # writing again replaces the table
+        write_parquet(rows, out, partition_by="ticket_id")
+    assert os.path.isdir(os.path.join(out, "ticket_id=T1"))
+    assert sorted(read_parquet(spark, out, SCHEMA).select("ticket_id", "comment").collect()) == [("T1", "one"), ("T2", None)]
+
+
+def test_rows_without_categories_or_required_fields(spark):
+    schema = T.StructType([T.StructField("ticket_id", T.StringType(), False), T.StructField("categories", T.ArrayType(T.StringType()))])
+    table = spark.createDataFrame([("a", ["road"]), ("b", []), ("c", None), (None, ["drain"])], "ticket_id string, categories array<string>")
+    some, none = split_categorised(table)
+    assert [r.ticket_id for r in some.collect()] == ["a", None] and [r.ticket_id for r in none.collect()] == ["b", "c"]
+    assert [r.ticket_id for r in drop_incomplete(table, schema).collect()] == ["a", "b", "c"]
