@@ -4,7 +4,8 @@ The vectors lie on the unit sphere, where a cosine is a distance. They form cove
 trees: every node has a centre, covers its vectors within a radius, and hands
 them to children of half that radius. Two trees are walked together. The distance
 of two centres and the radii bound the distance of all pairs below, so that most
-pairs of nodes are dropped, or linked as a whole, without being opened.
+pairs of nodes are dropped, or linked as a whole, without being opened. Where only
+a few pairs are left, the vectors themselves are compared, many nodes at a time.
 
 The upper level of the trees is shared by all tasks: vectors of a label with more
 than ``BLOCK`` of them go to the nearest of some centres, one more for every
@@ -16,6 +17,8 @@ Equal vectors count as one with a weight, so their pairs are never written out.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +35,10 @@ BLOCK = 8192
 CENTRES, SAMPLE = 256, 4096
 STRIPE = 512
 SLACK = 1e-7
+# Radii above this one are told apart in single precision, which is much faster.
+ROUGH = 0.05
+# Two nodes with at most so many pairs between them are not opened; their vectors are compared, about so many pairs at once.
+FEW, PAIRS = 256, 1 << 16
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -46,6 +53,13 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.where(squares < SLACK**2 * 100, 0, squares))
 
 
+def likeness(a: np.ndarray, b: np.ndarray, radius: float) -> tuple[np.ndarray, float]:
+    """How alike unit vectors are, and how alike those within ``radius`` of each other are at least."""
+    if radius > ROUGH:
+        return a.astype(np.float32) @ b.astype(np.float32).T, 1 - radius**2 / 2
+    return -distances(a, b), -radius
+
+
 def spread_centres(vectors: np.ndarray, most: int) -> np.ndarray:
     """Vectors in an order in which each is the farthest from those before it."""
     if not len(vectors):
@@ -69,15 +83,19 @@ class Node:
             half, owners, centres = self.radius / 2, np.full(len(self.members), -1), self.members[:1]
             for start in range(0, len(self.members), STRIPE):
                 part = self.members[start : start + STRIPE]
-                away = distances(vectors[part], vectors[centres])
-                owner = np.where(away.min(1) <= half, away.argmin(1), -1)
-                new = np.flatnonzero(owner < 0)
-                close = distances(vectors[part[new]], vectors[part[new]]) <= half
-                for i in range(len(new)):
-                    if owner[new[i]] < 0:
-                        owner[new[close[i] & (owner[new] < 0)]] = len(centres)
-                        owner[new[i]] = len(centres)
-                        centres = np.append(centres, part[new[i]])
+                alike, least = likeness(vectors[part], vectors[centres], half)
+                owner = alike.argmax(1)
+                owner[alike[np.arange(len(part)), owner] < least] = -1
+                new, added = np.flatnonzero(owner < 0), []
+                alike, least = likeness(vectors[part[new]], vectors[part[new]], half)
+                free = np.ones(len(new), bool)
+                for i, close in enumerate(alike >= least):
+                    if free[i]:
+                        close[i] = True
+                        owner[new[close & free]] = len(centres) + len(added)
+                        free &= ~close
+                        added.append(part[new[i]])
+                centres = np.append(centres, np.array(added, centres.dtype))
                 owners[start : start + STRIPE] = owner
             order = np.lexsort((self.members != centres[owners], owners))
             self.level = Level(self.members[order], np.bincount(owners), vectors, weights, half)
@@ -103,6 +121,15 @@ class Level:
         return Node(self.of(i), self.reach[i])
 
 
+def member_pairs(a: Level, b: Level, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a vector in a node ``i`` of one level with one in the node ``j`` beside it of the other."""
+    wide = b.sizes[j]
+    counts = a.sizes[i] * wide
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    row, column = np.divmod(place, np.repeat(wide, counts))
+    return a.members[np.repeat(a.starts[i], counts) + row], b.members[np.repeat(b.starts[j], counts) + column]
+
+
 class Links:
     """Links found among ``vectors``: how much weight each one links with, and the groups that they form."""
 
@@ -111,11 +138,28 @@ class Links:
         self.limit = np.sqrt(2 - 2 * similarity)
         self.found = np.zeros(len(vectors), np.int64)
         self.group = np.arange(len(vectors))
-
-    def join(self, members: np.ndarray) -> None:
-        groups = np.unique(self.group[members])
-        if len(groups) > 1:
-            self.group[np.isin(self.group, groups)] = groups[0]
+        self.joined: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = 0
+
+    def join(self, ones: np.ndarray, others: np.ndarray) -> None:
+        """Vectors side by side belong to one group."""
+        self.joined.append((ones, others))
+        self.waiting += len(ones)
+        if self.waiting > 16 * PAIRS:
+            self.settle()
+
+    def settle(self) -> None:
+        """Give all vectors that hang together the smallest number among them."""
+        ones, others = map(np.concatenate, zip((self.group[:0],) * 2, *self.joined))
+        self.joined, self.waiting = [], 0
+        while True:
+            low, high = np.sort((self.group[ones], self.group[others]), axis=0)
+            apart = low < high
+            if not apart.any():
+                return
+            np.minimum.at(self.group, high[apart], low[apart])
+            while (self.group != self.group[self.group]).any():
+                self.group = self.group[self.group]
 
     def walk(self, one: Node, other: Node) -> None:
         """All links between two nodes, or within one."""
@@ -124,35 +168,70 @@ class Links:
             one, other = left.pop()
             a, b = one.children(self.vectors, self.weights), other.children(self.vectors, self.weights)
             if one is other:
-                for i in np.flatnonzero(a.sizes > 1):
-                    if 2 * a.reach[i] <= self.limit - SLACK:
-                        members = a.of(i)
-                        self.found[members] += a.weights[i] - self.weights[members]
-                        self.join(members)
-                    else:
-                        node = a.node(i)
-                        left.append((node, node))
-            for start in range(0, len(a.centres), STRIPE):
-                rows = slice(start, start + STRIPE)
-                cosines = self.vectors[a.centres[rows]] @ self.vectors[b.centres].T
-                reach = a.reach[rows, None] + b.reach
-                away = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-                linked = np.where(reach == 0, cosines >= self.similarity, away + reach <= self.limit - SLACK)
-                near = (reach > 0) & ~linked & (away - reach <= self.limit + SLACK)
-                if one is other:
-                    later = np.arange(len(b.centres)) > np.arange(start, start + len(cosines))[:, None]
-                    linked &= later
-                    near &= later
-                self._link(a, b, start, linked)
-                left += [(a.node(start + i), b.node(j)) for i, j in np.argwhere(near)]
-
-    def _link(self, a: Level, b: Level, start: int, linked: np.ndarray) -> None:
-        for i in np.flatnonzero(linked.any(1)):
-            partners = np.flatnonzero(linked[i])
-            ours, theirs = a.of(start + i), np.concatenate([b.of(j) for j in partners])
-            self.found[ours] += b.weights[partners].sum()
-            self.found[theirs] += a.weights[start + i]
-            self.join(np.concatenate((ours, theirs)))
+                whole = 2 * a.reach <= self.limit - SLACK
+                for i in np.flatnonzero((a.sizes > 1) & whole):
+                    members = a.of(i)
+                    self.found[members] += a.weights[i] - self.weights[members]
+                    self.join(members[:-1], members[1:])
+                few = a.sizes**2 <= FEW
+                i = np.flatnonzero((a.sizes > 1) & ~whole & few)
+                self._compare(a, a, i, i, within=True)
+                left += [(node, node) for node in map(a.node, np.flatnonzero(~whole & ~few))]
+            for i, j in self._near(a, b, one is other):
+                few = a.sizes[i] * b.sizes[j] <= FEW
+                self._compare(a, b, i[few], j[few])
+                left += self._link_or_open(a, b, i[~few], j[~few])
+        self.settle()
+
+    def _near(self, a: Level, b: Level, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of nodes that can hold links: single precision rules out the others, with room for its rounding."""
+        rounding = self.vectors.shape[1] * 2.0**-23
+        rough, widest = self.vectors[b.centres].astype(np.float32).T, b.reach.max()
+
+        def least(reach: np.ndarray) -> np.ndarray:
+            return (1 - np.minimum(self.limit + SLACK + reach, 2) ** 2 / 2 - rounding).astype(np.float32)
+
+        for start in range(0, len(a.centres), STRIPE):
+            reach = a.reach[start : start + STRIPE]
+            cosines = self.vectors[a.centres[start : start + STRIPE]].astype(np.float32) @ rough
+            i, j = np.nonzero(cosines >= least(reach + widest)[:, None])
+            near = cosines[i, j] >= least(reach[i] + b.reach[j])
+            if same:
+                near &= j > start + i
+            yield start + i[near], j[near]
+
+    def _cosines(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", self.vectors[ones], self.vectors[others])
+
+    def _compare(self, a: Level, b: Level, i: np.ndarray, j: np.ndarray, within: bool = False) -> None:
+        """Links between nodes side by side, or ``within`` each one, by comparing their vectors."""
+        parts = np.flatnonzero(np.diff(np.cumsum(a.sizes[i] * b.sizes[j]) // PAIRS)) + 1
+        for i, j in zip(np.split(i, parts), np.split(j, parts)):
+            ones, others = member_pairs(a, b, i, j)
+            if within:
+                ones, others = ones[ones < others], others[ones < others]
+            linked = self._cosines(ones, others) >= self.similarity
+            ones, others = ones[linked], others[linked]
+            np.add.at(self.found, ones, self.weights[others])
+            np.add.at(self.found, others, self.weights[ones])
+            self.join(ones, others)
+
+    def _link_or_open(self, a: Level, b: Level, i: np.ndarray, j: np.ndarray) -> list[tuple[Node, Node]]:
+        """Link nodes side by side as a whole where all their vectors are close enough; the others have to be opened."""
+        opened = []
+        for at in range(0, len(i), PAIRS):
+            x, y = i[at : at + PAIRS], j[at : at + PAIRS]
+            cosines, reach = self._cosines(a.centres[x], b.centres[y]), a.reach[x] + b.reach[y]
+            away = np.sqrt(np.maximum(2 - 2 * cosines, 0))
+            linked = np.where(reach == 0, cosines >= self.similarity, away + reach <= self.limit - SLACK)
+            near = (reach > 0) & ~linked & (away - reach <= self.limit + SLACK)
+            for one, other in zip(x[linked], y[linked]):
+                ours, theirs = a.of(one), b.of(other)
+                self.found[ours] += b.weights[other]
+                self.found[theirs] += a.weights[one]
+                self.join(np.append(ours, theirs[:-1]), np.append(ours[1:], theirs))
+            opened += [(a.node(one), b.node(other)) for one, other in zip(x[near], y[near])]
+        return opened
 
 
 def _link_block(similarity: float):
@@ -260,4 +339,6 @@ def _found_links(vectors: DataFrame, similarity: float) -> DataFrame:
         F.explode(F.flatten(F.transform(near, parts))).alias("other"),
     )
     pairs = met.select("vec_id", "embedding", "weight", "own", "label", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    return pairs.groupBy("label", "low", "high").applyInArrow(_link_block(similarity), "vec_id long, links long, root long")
+    # small in bytes but much to compute: a fixed number of partitions is not merged into a few
+    spread = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(spread, "label", "low", "high").groupBy("label", "low", "high").applyInArrow(_link_block(similarity), "vec_id long, links long, root long")

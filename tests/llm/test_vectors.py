@@ -81,6 +81,20 @@ def test_trees_open_few_pairs_of_clustered_vectors():
     assert (links.found == 49).all() and len(opened) < 200
 
 
+def test_scattered_vectors_are_compared_without_opening_their_nodes(monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(3000, 64))
+    vectors[:300] = vectors[300:600] + draw.normal(size=(300, 64)) * 0.2  # some links, many just below the bound
+    vectors = near_vectors.unit_rows(vectors)
+    opened, children = [], near_vectors.Node.children
+    monkeypatch.setattr(near_vectors.Node, "children", lambda self, *a: opened.append(self) or children(self, *a))
+    links, node = near_vectors.Links(vectors, np.ones(3000, np.int64), 0.98), near_vectors.Node(np.arange(3000), 2.0)
+    links.walk(node, node)
+    linked = vectors @ vectors.T >= 0.98
+    assert (links.found == linked.sum(1) - 1).all() and 0 < links.found.sum() < 600
+    assert (links.group == linked.argmax(1)).all() and len(opened) < 100
+
+
 def _negatives(rows, anchors):
     """(anchor, positive, rank, negative, scores) by scoring all rows."""
     whole = {i: (label, np.floor(256 * np.pad(np.float32(v).astype(float), (0, 10 - len(v))))) for i, label, v, *_ in rows if i is not None and label is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)}
