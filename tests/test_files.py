@@ -23,6 +23,26 @@ def test_tolerant_reader_keeps_quoted_newlines_and_drops_bad_records(spark, scra
     assert rows == [("T1", 'line one\nline "two"', "100.5,13.7"), ("T2", "plain", "n/a")]
 
 
+def test_a_large_file_with_line_breaks_is_shared_between_tasks(spark, scratch_dir):
+    comments = [("x" * (i % 7) + '\n' * (i % 5) + '"' * (i % 3) + "," * (i % 2)) or None for i in range(400)]
+    comments[200] = "long\n" * 300  # runs through several blocks
+    lines = [f'T{i},"{(c or "").replace(chr(34), chr(34) * 2)}","100.5,13.7"' for i, c in enumerate(comments)]
+    lines[100:100] = ["T,one,two,three", "", 'U,5" pipe,n/a']
+    path = os.path.join(scratch_dir, "large", "a.csv")
+    _write(path, "ticket_id,comment,coords\n" + "\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for size in ("97", "500", "4000"):
+            spark.conf.set(key, size)
+            found = read_csv_tolerant(spark, os.path.dirname(path), SCHEMA)
+            rows = {r[0]: (r[1], r[2]) for r in found.collect()}
+            assert found.count() == 401 and rows == {f"T{i}": (c, "100.5,13.7") for i, c in enumerate(comments)} | {"U": ('5" pipe', "n/a")}
+            assert found.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_landing_reports_shape_from_the_header(spark, scratch_dir):
     src = os.path.join(scratch_dir, "land", "a.csv")
     _write(src, "b_col,a_col\n1,2\n3,4\n")
