@@ -27,6 +27,7 @@ from cityvoice.llm.batches import Memory, map_columns
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 NEVER = float("inf")  # cost of merging a pair that is no piece
+KEPT = 300_000  # words, and pairs of pieces, that a worker remembers at least
 
 codecs.register_error("replace_each_byte", lambda e: ("�", e.start + 1))
 
@@ -53,14 +54,15 @@ class PieceModel:
                 self.surface[i] = {BYTE: bytes.fromhex(p.piece[3:5]) if p.type == BYTE else b"", CONTROL: b"", UNKNOWN: trainer.unk_surface.encode()}[p.type]
         self.controls = {i for i, p in enumerate(model.pieces) if p.type == CONTROL}
         self.leading = {i for p, i in self.ids.items() if p.startswith(SPACE)}
+        self.widest = max(map(len, self.ids), default=1)
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         self.words = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n+")
-        self.fits = Memory(lambda pair: self.merged(pair[0] + pair[1]) == [*pair])
+        self.fits = Memory(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], KEPT)
         self.shorter = Memory(lambda p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), None))
-        self.packed = Memory(lambda word: array("i", self.encode_word(word)).tobytes())
+        self.packed = Memory(lambda word: array("i", self.encode_word(word)).tobytes(), KEPT)
 
     def merged(self, text: str) -> list[str]:
         """Plain merging: the pair with the best score first, the leftmost of equals."""
@@ -78,43 +80,34 @@ class PieceModel:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a word; a character without a piece becomes its UTF-8 bytes."""
-        if word in self.ids:
-            return [self.ids[word]]
-        # the longest pieces one after another are right for most words
-        pieces = [piece for _, (_, piece) in self.automaton.iter_long(word)]
-        if sum(map(len, pieces)) == len(word) and all(map(self.fits.__getitem__, zip(pieces, pieces[1:]))):
-            return [*map(self.ids.__getitem__, pieces)]
-        longest: list[str | None] = [None] * len(word)
-        for end, (before, piece) in self.automaton.iter(word):  # by end, so the longest from a place comes last
-            longest[end - before] = piece
+        ids, fits, shorter, longest = self.ids, self.fits, self.shorter, self.automaton.iter_long
+        if word in ids:
+            return [ids[word]]
         out: list[int] = []
-        start = 0
-        for at, piece in enumerate(longest):
-            if piece is None:
-                out += self._search(longest, start, at)
-                out += [self.byte_ids[b] for b in word[at].encode()]
-                start = at + 1
-        return out + self._search(longest, start, len(word))
-
-    def _search(self, longest: list[str | None], start: int, stop: int) -> list[int]:
-        """Backtracking over the places from ``start`` to ``stop``, each of which has a piece."""
-        failed = 0  # bit by place, counted from start
         pieces: list[str] = []
-        at = start
-        piece = longest[at] if at < stop else None
-        while at < stop:
+        start = at = 0
+        failed = 0  # bit by place, counted from start
+        # the longest pieces one after another are right for most of a word
+        ahead = {end + 1 - len(piece): piece for end, (_, piece) in longest(word)}
+        while at < len(word):
+            piece = ahead.get(at)
             if piece is None:
-                failed |= 1 << (at - start)
-                last = pieces.pop()
-                at -= len(last)
-                piece = self.shorter[last]
-            elif failed >> (at + len(piece) - start) & 1 or pieces and not self.fits[pieces[-1], piece]:
-                piece = self.shorter[piece]
-            else:
-                pieces.append(piece)
-                at += len(piece)
-                piece = longest[at] if at < stop else None
-        return [self.ids[p] for p in pieces]
+                end, (before, piece) = next(longest(word[at : at + self.widest]), (0, (-1, None)))
+                if end != before:  # no piece starts here
+                    out += [*map(ids.__getitem__, pieces), *(self.byte_ids[b] for b in word[at].encode())]
+                    pieces, failed = [], 0
+                    start = at = at + 1
+                    continue
+            while failed and failed >> (at + len(piece) - start) & 1 or pieces and not fits[pieces[-1], piece]:
+                piece = shorter[piece]
+                while piece is None:
+                    failed |= 1 << (at - start)
+                    last = pieces.pop()
+                    at -= len(last)
+                    piece = shorter[last]
+            pieces.append(piece)
+            at += len(piece)
+        return out + [*map(ids.__getitem__, pieces)]
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit numbers, an end id last."""

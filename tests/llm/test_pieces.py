@@ -42,3 +42,14 @@ def test_any_characters_match_library(model_file, library):
         assert model.decode(ids) == library.decode(ids)
     for n in range(70):
         assert np.frombuffer(model.encode(" " * n + "the"), "<i4").tolist() == library.encode(" " * n + "the", add_eos=True)
+
+
+def test_words_of_cut_pieces_match_library(model_file, library):
+    """Made-up words joined from parts of pieces, for which the longest piece is often wrong, and one word without end."""
+    with open(model_file, "rb") as file:
+        model = pieces.PieceModel(file.read())
+    draw = random.Random(5)
+    known = [p for p in model.ids if len(p) > 1]
+    words = ["".join(draw.choice(known)[: draw.randint(1, 9)] for _ in range(draw.randint(1, 7))) + draw.choice(["", "😀", "中x"]) for _ in range(5000)]
+    for text in [*words, "中" * 50_000, "".join(words).replace(pieces.SPACE, "")]:
+        assert np.frombuffer(model.encode(text), "<i4").tolist() == library.encode(text, add_eos=True)
