@@ -51,3 +51,10 @@ def test_a_saved_index_answers_further_searches(spark, scratch_dir):
     assert ask("ไฟทางดับ", most=1) == [("ไฟทางดับ", 1, "b")]
     want = _best({t: c or "" for t, c in texts.items()}, ["ไฟทางดับ"])
     assert {("ไฟทางดับ", r["ticket_id"]): r["score"] for r in search.search_index(spark, scratch_dir, ["ไฟทางดับ"]).collect()} == pytest.approx(want)
+
+
+def test_an_index_row_lists_many_complaints(spark, scratch_dir):
+    texts = spark.range(2000, numPartitions=2).selectExpr("cast(id as string) ticket_id", "'ไฟทางดับ' complaint")
+    search.save_search_index(texts, scratch_dir)
+    assert spark.read.parquet(f"{scratch_dir}/grams").count() <= 2 * 6
+    assert [r["ticket_id"] for r in search.search_index(spark, scratch_dir, ["ทางดับ"], most=3).orderBy("rank").collect()] == ["0", "1", "10"]
