@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -66,24 +67,50 @@ def test_rule_counts_equal_brute_force(spark, corpus, corpus_rows, no_corpus):
     assert perplexity.judge_documents(no_corpus).count() == 0
 
 
+def _kneser_ney(texts):
+    """A plain modified Kneser-Ney model of word pairs: the chance of a word by itself, and after another one (None: the text's start)."""
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    before, total, taken = Counter(b for _, b in pairs), Counter(), Counter()
+
+    def discount(counts):
+        n = [sum(c == k for c in counts.values()) for k in range(1, 5)]
+        if not all(n):
+            return [0, 0.5, 1, 1.5]
+        y = n[0] / (n[0] + 2 * n[1])
+        found = [0, 1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]]
+        return found if all(0 <= d <= k for k, d in enumerate(found)) else [0, 0.5, 1, 1.5]
+
+    off, word_off = discount(pairs), discount(before)
+    for (a, _), n in pairs.items():
+        total[a] += n
+        taken[a] += off[min(n, 3)]
+    unknown = sum(word_off[min(n, 3)] for n in before.values()) / (len(before) + 1)
+
+    def alone(b):
+        return (before[b] - word_off[min(before[b], 3)] + unknown) / len(pairs)
+
+    def after(a, b):
+        return (pairs[a, b] - off[min(pairs[a, b], 3)] + taken[a] * alone(b)) / total[a] if total[a] else alone(b)
+
+    assert np.isclose(sum(map(alone, before)) + alone("\0unknown"), 1)
+    assert np.isclose(sum(after(None, b) for b in before) + after(None, "\0unknown"), 1)
+    return alone, after
+
+
 def test_perplexities_equal_brute_force(spark, corpus, corpus_rows, monkeypatch):
     monkeypatch.setattr(perplexity, "BYTES_PER_OWNER", 100_000)  # several owners
     texts = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", r[1] or "") for r in corpus_rows}
-    words, pairs = Counter(), Counter()
-    for t in texts.values():
-        words.update(t)
-        pairs.update(zip(t, [*t[1:], None]))
-    size = words.total()
+    half = {r[0]: zlib.crc32((r[1] or "").encode()) & 1 for r in corpus_rows}
+    models = [_kneser_ney([t for i, t in texts.items() if half[i] != which]) for which in range(2)]
     for r in perplexity.measure_texts(corpus).collect():
         t = texts[r.doc_id]
         if not t:
             assert r.log_perplexity is None and r.log_pair_perplexity is None
             continue
-        own, own_pairs = Counter(t), Counter(zip(t, [*t[1:], None]))
-        one = sum(n * np.log((words[w] - n + 1) / (size - len(t) + len(words))) for w, n in own.items())
-        two = sum(n * np.log((pairs[p] - n + 1) / (size - len(t) + len(pairs))) for p, n in own_pairs.items())
+        alone, after = models[half[r.doc_id]]
+        one, two = sum(np.log(alone(w)) for w in t), sum(np.log(after(*p)) for p in zip([None, *t], t))
         # shortened fingerprints may rarely be shared
-        assert np.isclose(r.log_perplexity, -one / len(t), atol=0.02) and np.isclose(r.log_pair_perplexity, (one - two) / len(t), atol=0.02)
+        assert np.isclose(r.log_perplexity, -one / len(t), atol=0.001) and np.isclose(r.log_pair_perplexity, -two / len(t), atol=0.001)
 
 
 def test_words_out_of_order_are_rejected(spark):
