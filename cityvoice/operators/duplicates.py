@@ -100,7 +100,8 @@ def group_duplicate_reports(raw: DataFrame, metres: float = 100.0, days: int = 1
     crowded spot costs as much as any other one.
     """
     reach = straight_line(metres)
-    reports = _reports(raw, reach, days)
+    # written once, since reading places, times and categories costs much and three steps need them
+    reports = _reports(raw, reach, days).checkpoint()
     ends = [end(c).alias(f"{name}_{c}") for c in ("time", *AXES) for name, end in (("low", F.min), ("high", F.max))]
     cells = reports.groupBy("cell").agg(F.min("ticket_id").alias("ticket"), *ends).checkpoint()
 

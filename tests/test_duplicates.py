@@ -91,3 +91,15 @@ def test_a_crowd_in_one_cell_needs_no_pairs(spark):
     """Thousands of tickets at one spot give one cell, and no pair of cells."""
     reports = [(f"t{i:04}", "{x}", 13.75, 100.5, START) for i in range(3000)]
     assert set(_found(duplicates.group_duplicate_reports(_export(spark, reports))).values()) == {("t0000", 3000)}
+
+
+def test_the_export_is_read_once_for_its_places_and_once_for_its_tickets(spark, sf_small):
+    raw, seen = read_export(spark, sf_small), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert duplicates.group_duplicate_reports(raw.mapInArrow(count, raw.schema)).count() == raw.select("ticket_id").distinct().count()
+    assert 0 < seen.value <= 2 * raw.count()
