@@ -7,6 +7,7 @@ The operators here see a whole text at a time but never a whole partition:
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -42,6 +43,10 @@ class Memory(dict):
         self[key] = value
         return value
 
+    def shrink(self) -> None:
+        """Forget what has not been used for long."""
+        self.older = {}
+
 
 def broadcast_numbers(df: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``df``, whose columns are numbers or digests, marked for broadcast if it has at most ``most`` rows.
@@ -74,18 +79,42 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return values[ends[0] : ends[-1]], ends - ends[0]
 
 
-def map_columns(df: DataFrame, function: Callable[[pa.RecordBatch], list], schema: str, text_index: int | None = 1) -> DataFrame:
-    """``function`` turns a slice of ``df`` into a list of equally long columns of ``schema``."""
+def release_memory() -> None:
+    """Give the process's free memory back to the system, as far as Arrow and the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def map_columns(
+    df: DataFrame,
+    function: Callable[[pa.RecordBatch], list],
+    schema: str,
+    text_index: int | None = 1,
+    at_end: Callable[[], None] | None = None,
+) -> DataFrame:
+    """``function`` turns a slice of ``df`` into a list of equally long columns of ``schema``.
+
+    ``at_end`` is called in the worker after each partition. The worker lives on
+    and serves other jobs, so it then gives the memory that is free back to the system.
+    """
     ship_package(df.sparkSession)
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in [batch] if text_index is None else text_slices(batch, text_index):
-                columns = [
-                    (c if isinstance(c, pa.Array) else pa.array(c)).cast(f.type)
-                    for c, f in zip(function(part), arrow, strict=True)
-                ]
-                yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        try:
+            for batch in batches:
+                for part in [batch] if text_index is None else text_slices(batch, text_index):
+                    columns = [
+                        (c if isinstance(c, pa.Array) else pa.array(c)).cast(f.type)
+                        for c, f in zip(function(part), arrow, strict=True)
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        finally:
+            if at_end:
+                at_end()
+            batch = part = columns = None
+            release_memory()
 
     return df.mapInArrow(run, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cityvoice.operators.bounded import sized_broadcast
+from cityvoice.llm.batches import broadcast_numbers
 from cityvoice.session import shared_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -29,6 +29,11 @@ def _key(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 1)
 
 
+def _digest(source: str) -> Column:
+    """A source's name at a fixed width, null for null."""
+    return F.sha2(F.col(source).cast("binary"), 256)
+
+
 def word_count(text: Column) -> Column:
     """Words of a text, runs of anything but ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -134,7 +139,7 @@ def mixed_documents(documents: DataFrame, seed: int = 17, **options) -> DataFram
         .agg(F.max("key").alias("last"))
         .groupBy("source")
         .agg(F.min("copies").alias("fewest"), F.max(F.struct("copies", "last")).alias("most"))
-        .select(F.col("source").alias("mix_source"), "fewest", F.col("most.copies").alias("most"), "most.last")
+        .select(_digest("source").alias("mix_source"), "fewest", F.col("most.copies").alias("most"), "most.last")
     )
     keyed = documents.select(
         F.struct("*").alias("row"), F.col("doc_id"), F.col("source"), word_count(F.col("text")).alias("size")
@@ -142,7 +147,7 @@ def mixed_documents(documents: DataFrame, seed: int = 17, **options) -> DataFram
     copies = F.when(F.col("key") <= F.col("last"), F.col("most")).otherwise(F.col("fewest"))
     return (
         keyed.where("size > 0")
-        .join(sized_broadcast(cuts), F.col("source").eqNullSafe(F.col("mix_source")))
+        .join(broadcast_numbers(cuts), _digest("source").eqNullSafe(F.col("mix_source")))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies)))
         .select("row.*")
     )

@@ -8,7 +8,8 @@ place; if it does not go with its left neighbour, the next shorter one is tried,
 and a place from which nothing fits is marked in a bitfield and not tried again.
 
 Pieces never run across the start of a word, so words are encoded one at a
-time and remembered while a worker lives.
+time and remembered while a worker lives; those not used for long are forgotten
+at the end of a partition.
 """
 
 from __future__ import annotations
@@ -154,4 +155,9 @@ def encode_and_decode(documents: DataFrame, model_file: str) -> DataFrame:
         decoded = [model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
         return [part.column(0), pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(ids)), decoded]
 
-    return map_columns(documents.select("doc_id", "text"), function, "doc_id long, ids array<int>, decoded string")
+    def shrink() -> None:
+        model = piece_model(serialized.value)
+        model.fits.shrink()
+        model.packed.shrink()
+
+    return map_columns(documents.select("doc_id", "text"), function, "doc_id long, ids array<int>, decoded string", at_end=shrink)

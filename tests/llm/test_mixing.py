@@ -65,3 +65,8 @@ def test_repeated_rows_and_empty_table(corpus, no_corpus):
     single = dict(mixing.mix_sources(corpus).groupBy("source").sum("taken").collect())
     assert {s: pytest.approx(2 * t, abs=2) for s, t in single.items()} == dict(doubled)
     assert mixing.mix_sources(no_corpus).count() == 0 and mixing.mixed_documents(no_corpus).count() == 0
+
+
+def test_mixed_texts_are_not_shuffled(corpus):
+    plan = mixing.mixed_documents(corpus)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cityvoice.llm import pieces
@@ -29,6 +30,25 @@ def test_table_matches_library(corpus, corpus_rows, no_corpus, model_file, libra
     assert pieces.encode_and_decode(no_corpus, model_file).count() == 0
 
 
+def test_workers_forget_old_words_after_a_partition(corpus, model_file):
+    def remember_old(batches):
+        for model in pieces._MODELS.values():
+            model.packed.older = {"old": b""}
+        yield from batches
+
+    def count_old(batches):
+        old = [len(m.packed.older) for m in pieces._MODELS.values()]
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(old)]), pa.array([sum(old)])], names=["models", "words"])
+
+    one = corpus.coalesce(1)
+    pieces.encode_and_decode(one, model_file).agg({"ids": "max"}).first()
+    one.select("doc_id").mapInArrow(remember_old, "doc_id long").agg({"doc_id": "max"}).first()
+    pieces.encode_and_decode(one, model_file).agg({"ids": "max"}).first()
+    found = one.mapInArrow(count_old, "models long, words long").collect()
+    assert sum(r.models for r in found) > 0 and sum(r.words for r in found) == 0
+
+
 def test_any_characters_match_library(model_file, library):
     with open(model_file, "rb") as file:
         model = pieces.PieceModel(file.read())
